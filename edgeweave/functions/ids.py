@@ -22,8 +22,8 @@ OK = "ok"
 WRONG_FIELD_COUNT = "wrong_field_count"
 BAD_ID = "bad_id"
 
-_CONTROL_AT_ENDS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_CONTROL_AT_ENDS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def trim_control(col: Column) -> Column:
@@ -39,7 +39,7 @@ def parse_id(col: Column) -> Column:
 
 def edge_line_fields(line: Column) -> Column:
     """Split a line into its fields after dropping all trailing commas."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def line_status(fields: Column, src: Column, dst: Column) -> Column:
