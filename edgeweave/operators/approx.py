@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from edgeweave.functions.hashing import hash32
 from edgeweave.operators.degrees import follower_counts, non_null_edges
-from edgeweave.operators.edges import edge_multiplicity
 from edgeweave.operators import motifs
 from edgeweave.plans.iterate import materialize
 
@@ -124,19 +123,18 @@ def sampled_triangle_count(edges: DataFrame, p: float = 0.5, seed: int = 7) -> D
     scaled back.  Walks that use self-follows need no wedge join and are
     counted exactly.  Returns ``(closed_walks, triangles, sample_rate)``.
     """
-    w = edge_multiplicity(edges)
-    pair_key = F.concat_ws(",", F.least("src", "dst").cast("string"),
-                           F.greatest("src", "dst").cast("string"))
+    pairs = motifs.undirected_pairs(edges)
+    pair_key = F.concat_ws(",", F.col("lo").cast("string"), F.col("hi").cast("string"))
     keep = hash32(pair_key, seed).cast("double") < F.lit(p * float(1 << 32))
-    sampled = w.where((F.col("src") != F.col("dst")) & keep)
-    t = motifs.triangles(sampled)
+    t = motifs.triangles(pairs.where(keep))
     p1 = F.col("mxy") * F.col("myz") * F.col("mzx")
     p2 = F.col("mxz") * F.col("mzy") * F.col("myx")
     cyc = t.agg(F.coalesce(F.sum(3 * (p1 + p2)), F.lit(0)).alias("c")).first()["c"]
-    loops = motifs._loops(w).agg(
+    loops = motifs.self_loops(edges)
+    own = loops.agg(
         F.coalesce(F.sum(F.col("l") * F.col("l") * F.col("l")), F.lit(0)).alias("l")).first()["l"]
-    mixed = motifs._mutual_with_loop(w).agg(
+    mixed = motifs.mutual_with_loop(pairs, loops).agg(
         F.coalesce(F.sum(3 * F.col("l") * F.col("f") * F.col("r")), F.lit(0)).alias("x")).first()["x"]
-    est = float(cyc) / p ** 3 + float(loops) + float(mixed)
+    est = float(cyc) / p ** 3 + float(own) + float(mixed)
     return edges.sparkSession.createDataFrame(
         [(est, float(est // 3), float(p))], "closed_walks double, triangles double, sample_rate double")

@@ -9,9 +9,11 @@ checkpoint, which would not survive the loss of an executor).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeweave.session import checkpoint_dir
+from edgeweave.session import checkpoint_dir, scratch_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -45,3 +47,33 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucketed_table(df: DataFrame, by: list, name: str, buckets: int | None = None,
+                   partition_by: list | None = None) -> str:
+    """Store ``df`` as an external table bucketed by ``by`` in the shared
+    folder and return the table name.
+
+    Loop-invariant inputs of iterative jobs (edge weights, edges, the visited
+    set) are stored this way once: a join on the bucket columns then reads
+    the stored side without shuffling it, and only the small per-round side
+    moves.  One file per bucket keeps scans simple.
+    """
+    spark = df.sparkSession
+    buckets = buckets or shuffle_partitions(spark)
+    table = f"edgeweave_{name}_{uuid.uuid4().hex[:12]}"
+    path = scratch_dir(spark, table)
+    writer = df.repartition(buckets, *by).write.bucketBy(buckets, *by).option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
+    return table
+
+
+def append_to_table(df: DataFrame, table: str) -> None:
+    """Append rows to a stored (bucketed) table, keeping its bucketing."""
+    df.write.mode("append").insertInto(table)

@@ -7,22 +7,26 @@ vertices without out-edges.  There is no damping and no convergence test in
 ``pagerank``: it runs a fixed number of rounds (10 by default).
 ``pagerank_until`` stops early once the L1 change falls below a tolerance.
 
-Plan per round: one join of the per-edge weights with the ranks on ``src``,
-one partial+final aggregation on ``dst`` and one join back onto the vertex
-table; the round's ranks are checkpointed, and two scalars (total rank and
-dangling rank) come back to the driver.  Edge weights and the vertex table
-are materialized once before the loop.
+The per-pair weights ``(src, dst, w)`` and the vertex table are stored once,
+bucketed by ``src`` and by ``id``.  Each round then shuffles only the rank
+table (one row per vertex) into the weights' buckets, aggregates the
+contributions by ``dst`` (partial aggregation first) into the vertex
+table's buckets and joins them there: the edge-sized side never moves
+after the first write.  Each round's ranks are written to the shared folder
+(cutting the lineage), and the two scalars the next round needs (total and
+dangling rank) are observed during that write.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
-from edgeweave.plans.iterate import list_subfolders, materialize
+from edgeweave.plans.iterate import bucketed_table, list_subfolders
+from edgeweave.session import scratch_dir
 
 
 @dataclass
@@ -50,14 +54,15 @@ def prepare(edges: DataFrame, dummy_id: int | None = None) -> RankGraph:
     if dummy_id is not None:
         vertices = vertices.where(F.col("id") != F.lit(dummy_id))
         e = e.where((F.col("dst") != F.lit(dummy_id)) & (F.col("src") != F.lit(dummy_id)))
+    spark = edges.sparkSession
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     out = pairs.groupBy("src").agg(F.sum("m").alias("out"))
-    weights = materialize(
-        pairs.join(out, "src")
-        .select("src", "dst", (F.col("m") / F.col("out")).alias("w")))
-    vtable = materialize(
+    weights = spark.table(bucketed_table(
+        pairs.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")),
+        ["src"], "rank_weights"))
+    vtable = spark.table(bucketed_table(
         vertices.join(out.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.col("out").isNull().alias("dangling")))
+        .select("id", F.col("out").isNull().alias("dangling")), ["id"], "rank_vertices"))
     return RankGraph(weights, vtable, vtable.count())
 
 
@@ -78,9 +83,9 @@ def with_dangling(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 
 
 def step(graph: RankGraph, ranks: DataFrame, dangling_mass: float) -> DataFrame:
-    """One round: ranks (id, dangling, rank) -> new ranks, not yet materialized."""
+    """One round: ranks (id, dangling, rank) -> new ranks, not yet computed."""
     contrib = (graph.weights
-               .join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+               .join(ranks.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
                .groupBy(F.col("dst").alias("id"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("incoming")))
     spread = dangling_mass / graph.n if graph.n else 0.0
@@ -89,44 +94,58 @@ def step(graph: RankGraph, ranks: DataFrame, dangling_mass: float) -> DataFrame:
         (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(spread)).alias("rank"))
 
 
-def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int, first_round: int = 1,
+def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int, round_path, first_round: int = 1,
                on_round=None, tolerance: float | None = None) -> PageRankResult:
     """Run up to ``rounds`` rounds from ``ranks`` (id, dangling, rank).
 
-    ``on_round(iteration, ranks, total)`` is called after each finished round
-    (used by jobs that store every round).  With ``tolerance``, stops after
-    the first round whose L1 change is below it.
+    Round ``i`` is written to ``round_path(i)`` and read back from there,
+    which cuts the lineage; the round's total and dangling rank are observed
+    while it is written, so a round is one job.  ``on_round(i, total)`` runs
+    after each stored round.  With ``tolerance``, the L1 change is observed
+    too and the loop stops once it is below the tolerance.
     """
-    ranks = materialize(ranks)
+    spark = graph.vertices.sparkSession
     _, dangling_mass = _stats(ranks)
     trace = []
     for i in range(first_round, first_round + rounds):
-        new = materialize(step(graph, ranks, dangling_mass))
-        total, dangling_mass = _stats(new)
+        new = step(graph, ranks, dangling_mass)
+        metrics = [F.sum("rank").alias("t"),
+                   F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d")]
+        if tolerance is not None:
+            new = (new.join(ranks.select("id", F.col("rank").alias("old")), "id", "left")
+                   .withColumn("change", F.abs(F.col("rank") - F.coalesce(F.col("old"), F.lit(0.0)))))
+            metrics.append(F.sum("change").alias("c"))
+        seen = Observation(f"pagerank_round_{i}")
+        new.observe(seen, *metrics).select("id", "dangling", "rank") \
+            .write.mode("overwrite").parquet(round_path(i))
+        ranks = spark.read.parquet(round_path(i))
+        values = seen.get
+        total, dangling_mass = float(values["t"] or 0.0), float(values["d"] or 0.0)
         trace.append((i, total))
         if on_round is not None:
-            on_round(i, new, total)
-        if tolerance is not None:
-            change = (new.alias("n").join(ranks.alias("o"), "id")
-                      .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank")))).first()[0])
-            ranks = new
-            if change is not None and change < tolerance:
-                break
-        else:
-            ranks = new
+            on_round(i, total)
+        if tolerance is not None and values["c"] is not None and values["c"] < tolerance:
+            break
     return PageRankResult(ranks.select("id", "rank"), trace)
 
 
+def _scratch_rounds(spark, name: str):
+    base = scratch_dir(spark, name)
+    return lambda i: f"{base}/round={i}"
+
+
 def pagerank(edges: DataFrame, iterations: int = 10, dummy_id: int | None = None) -> PageRankResult:
     """Ranks after exactly ``iterations`` undamped rounds, and the per-round totals."""
     graph = prepare(edges, dummy_id)
-    return run_rounds(graph, initial_ranks(graph), iterations)
+    return run_rounds(graph, initial_ranks(graph), iterations,
+                      _scratch_rounds(edges.sparkSession, "pagerank"))
 
 
 def pagerank_until(edges: DataFrame, tolerance: float = 1e-6, max_iterations: int = 100) -> PageRankResult:
     """Undamped PageRank stopped once the L1 change of a round is below ``tolerance``."""
     graph = prepare(edges)
-    return run_rounds(graph, initial_ranks(graph), max_iterations, tolerance=tolerance)
+    return run_rounds(graph, initial_ranks(graph), max_iterations,
+                      _scratch_rounds(edges.sparkSession, "pagerank"), tolerance=tolerance)
 
 
 def top_ranked(ranks: DataFrame, n: int = 100) -> DataFrame:
@@ -172,22 +191,17 @@ def pagerank_resumable(edges: DataFrame, store: str, iterations: int = 10,
     graph = prepare(edges)
     last = last_stored_round(spark, store)
     if last is None:
-        ranks = initial_ranks(graph)
-        ranks.select("id", "rank").write.mode("overwrite").parquet(_round_path(store, 0))
+        initial_ranks(graph).write.mode("overwrite").parquet(_round_path(store, 0))
         _commit(spark, store, 0, 1.0)
         last = 0
-    else:
-        ranks = with_dangling(graph, spark.read.parquet(_round_path(store, last)))
+    ranks = with_dangling(graph, spark.read.parquet(_round_path(store, last)))
     end = iterations if stop_after is None else min(iterations, stop_after)
-
-    def store_round(i, new, total):
-        new.select("id", "rank").write.mode("overwrite").parquet(_round_path(store, i))
-        _commit(spark, store, i, total)
-
-    result = run_rounds(graph, ranks, max(0, end - last), first_round=last + 1,
-                        on_round=store_round)
+    result = run_rounds(graph, ranks, max(0, end - last), lambda i: _round_path(store, i),
+                        first_round=last + 1,
+                        on_round=lambda i, total: _commit(spark, store, i, total))
     final = last_stored_round(spark, store)
-    return PageRankResult(spark.read.parquet(_round_path(store, final)), result.trace)
+    return PageRankResult(spark.read.parquet(_round_path(store, final)).select("id", "rank"),
+                          result.trace)
 
 
 def _commit(spark, store: str, i: int, total: float) -> None:

@@ -7,8 +7,8 @@ rounds is the deepest run's depth, not the sum over runs.
 Round ``d``: join the frontier with the distinct edges on ``src``, keep the
 ``(run_id, dst)`` pairs not yet visited (anti join) and store them at
 distance ``d + 1``.  The loop ends when a round reaches nothing new.  Each
-round's frontier is checkpointed; the visited set is the union of the
-stored frontiers.
+round's new frontier is appended to the stored visited table, which cuts
+the lineage.
 
 Default mode tracks only accounts that follow someone (plus the sources,
 always at distance 0).  Accounts that follow nobody can never extend a path,
@@ -18,11 +18,11 @@ distances; one search therefore serves both modes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
-from edgeweave.plans.iterate import is_empty, materialize
+from edgeweave.plans.iterate import append_to_table, bucketed_table, is_empty
 
 
 def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -30,25 +30,32 @@ def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None)
 
     ``sources`` has ``run_id`` and ``id``; repeated sources count once, and a
     source is at distance 0 even if it appears in no edge.
+
+    The distinct edges are stored bucketed by ``src`` and the visited set
+    bucketed by ``(run_id, id)`` and partitioned by ``dist``.  A round reads
+    its frontier as one ``dist`` partition, appends what it newly reaches
+    (counting it on the way with an observation, so the round is one job)
+    and shuffles only the frontier and what it reaches: neither the edges
+    nor the visited set move.
     """
-    e = materialize(non_null_edges(edges).distinct())
-    frontier = materialize(sources.select("run_id", "id").distinct()
-                           .withColumn("dist", F.lit(0)))
-    visited = frontier
+    spark = edges.sparkSession
+    e = spark.table(bucketed_table(non_null_edges(edges).distinct(), ["src"], "bfs_edges"))
+    seed = sources.select("run_id", "id").distinct().withColumn("dist", F.lit(0))
+    visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", partition_by=["dist"])
     d = 0
     while max_rounds is None or d < max_rounds:
+        frontier = spark.table(visited).where(F.col("dist") == d)
         reached = (frontier.join(e, frontier["id"] == e["src"])
                    .select("run_id", F.col("dst").alias("id")).distinct())
-        new = materialize(reached.join(visited, ["run_id", "id"], "left_anti")
-                          .withColumn("dist", F.lit(d + 1)))
-        if is_empty(new):
+        found = Observation(f"bfs_round_{d + 1}")
+        new = (reached.join(spark.table(visited), ["run_id", "id"], "left_anti")
+               .withColumn("dist", F.lit(d + 1))
+               .observe(found, F.count(F.lit(1)).alias("n")))
+        append_to_table(new, visited)
+        if found.get["n"] == 0:
             break
-        visited = visited.unionByName(new)
-        if (d + 1) % 8 == 0:
-            visited = materialize(visited)
-        frontier = new
         d += 1
-    return visited
+    return spark.table(visited)
 
 
 def tracked_only(distances: DataFrame, edges: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def estimate_diameter(edges: DataFrame, sources: DataFrame) -> DataFrame:
     A lower bound on the diameter.  It is -1 when the edge table has no
     usable row, and 0 when no source of the run follows anyone.
     """
-    full = materialize(search(edges, sources))
+    full = search(edges, sources)
     default = tracked_only(full, edges)
     per_mode = (full.groupBy("run_id").agg(F.max("dist").alias("diameter"))
                 .withColumn("include_sinks", F.lit(True))
