@@ -25,15 +25,23 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
-from edgeweave.plans.iterate import bucketed_table, list_subfolders
+from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
+from edgeweave.plans.iterate import bucketed_table, list_subfolders, shuffle_partitions
 from edgeweave.session import scratch_dir
 
 
+# A source is salted when it holds more than this share of one bucket's
+# fair share of the pairs.
+HOT_SHARE = 0.5
+
+
 @dataclass
 class RankGraph:
-    weights: DataFrame   # (src, dst, w): share of src's rank sent along the pair
+    weights: DataFrame   # (src, dst, w, salt): share of src's rank sent along the pair
     vertices: DataFrame  # (id, dangling)
     n: int
+    hot: list = field(default_factory=list)  # salted sources
+    salts: int = 1
 
 
 @dataclass
@@ -55,15 +63,19 @@ def prepare(edges: DataFrame, dummy_id: int | None = None) -> RankGraph:
         vertices = vertices.where(F.col("id") != F.lit(dummy_id))
         e = e.where((F.col("dst") != F.lit(dummy_id)) & (F.col("src") != F.lit(dummy_id)))
     spark = edges.sparkSession
+    buckets = shuffle_partitions(spark)
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     out = pairs.groupBy("src").agg(F.sum("m").alias("out"))
+    # Followers of very many accounts are spread over several buckets.
+    hot = hot_keys(pairs, "src", HOT_SHARE / buckets)
     weights = spark.table(bucketed_table(
-        pairs.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")),
-        ["src"], "rank_weights"))
+        salt_rows(pairs.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")),
+                  "src", hot, buckets, "dst"),
+        ["src", SALT], "rank_weights"))
     vtable = spark.table(bucketed_table(
         vertices.join(out.withColumnRenamed("src", "id"), "id", "left")
         .select("id", F.col("out").isNull().alias("dangling")), ["id"], "rank_vertices"))
-    return RankGraph(weights, vtable, vtable.count())
+    return RankGraph(weights, vtable, vtable.count(), hot, buckets)
 
 
 def _stats(ranks: DataFrame) -> tuple[float, float]:
@@ -84,8 +96,9 @@ def with_dangling(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 
 def step(graph: RankGraph, ranks: DataFrame, dangling_mass: float) -> DataFrame:
     """One round: ranks (id, dangling, rank) -> new ranks, not yet computed."""
+    sent = fan_out(ranks.select(F.col("id").alias("src"), "rank"), "src", graph.hot, graph.salts)
     contrib = (graph.weights
-               .join(ranks.select(F.col("id").alias("src"), "rank").hint("shuffle_hash"), "src")
+               .join(sent.hint("shuffle_hash"), ["src", SALT])
                .groupBy(F.col("dst").alias("id"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("incoming")))
     spread = dangling_mass / graph.n if graph.n else 0.0

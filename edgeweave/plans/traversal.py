@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
-from edgeweave.plans.iterate import append_to_table, bucketed_table, is_empty
+from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
+from edgeweave.plans.iterate import append_to_table, bucketed_table, is_empty, shuffle_partitions
+
+# An account is salted when its out-edges exceed this share of one bucket's
+# fair share of the edges.
+HOT_SHARE = 0.5
 
 
 def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -39,13 +44,18 @@ def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None)
     nor the visited set move.
     """
     spark = edges.sparkSession
-    e = spark.table(bucketed_table(non_null_edges(edges).distinct(), ["src"], "bfs_edges"))
+    buckets = shuffle_partitions(spark)
+    distinct = non_null_edges(edges).distinct()
+    hot = hot_keys(distinct, "src", HOT_SHARE / buckets)
+    e = spark.table(bucketed_table(salt_rows(distinct, "src", hot, buckets, "dst"),
+                                   ["src", SALT], "bfs_edges"))
     seed = sources.select("run_id", "id").distinct().withColumn("dist", F.lit(0))
     visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", partition_by=["dist"])
     d = 0
     while max_rounds is None or d < max_rounds:
-        frontier = spark.table(visited).where(F.col("dist") == d)
-        reached = (frontier.join(e, frontier["id"] == e["src"])
+        frontier = fan_out(spark.table(visited).where(F.col("dist") == d)
+                           .select("run_id", F.col("id").alias("src")), "src", hot, buckets)
+        reached = (frontier.join(e, ["src", SALT])
                    .select("run_id", F.col("dst").alias("id")).distinct())
         found = Observation(f"bfs_round_{d + 1}")
         new = (reached.join(spark.table(visited), ["run_id", "id"], "left_anti")

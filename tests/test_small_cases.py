@@ -208,3 +208,57 @@ def test_degree_counters_keep_repeats_and_loops(spark):
     assert got == {1: (1, 3), 2: (2, 0)}
     assert dict(degrees.follower_counts(df).collect()) == {1: 1, 2: 3}
     assert Counter(dict(degrees.following_counts(df).collect())) == Counter({1: 3, 3: 1})
+
+
+def python_pagerank(edges, rounds):
+    """Undamped PageRank by the definition, in plain Python."""
+    e = [(s, d) for s, d in edges if s is not None and d is not None]
+    vertices = sorted({v for pair in e for v in pair})
+    out = Counter(s for s, _ in e)
+    rank = {v: 1 / len(vertices) for v in vertices}
+    for _ in range(rounds):
+        dangling = sum(rank[v] for v in vertices if out[v] == 0)
+        new = {v: dangling / len(vertices) for v in vertices}
+        for s, d in e:
+            new[d] += rank[s] / out[s]
+        rank = new
+    return rank
+
+
+def python_bfs(edges, sources):
+    adj = {}
+    for s, d in edges:
+        adj.setdefault(s, set()).add(d)
+    dist = {s: 0 for s in sources}
+    frontier = list(dict.fromkeys(sources))
+    while frontier:
+        nxt = []
+        for u in frontier:
+            for v in sorted(adj.get(u, ())):
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    nxt.append(v)
+        frontier = nxt
+    return dist
+
+
+def skewed_graph():
+    """Account 1 follows 600 accounts (most of all rows), plus a sparse ring."""
+    hub = [(1, i) for i in range(2, 602)]
+    ring = [(i, i + 1) for i in range(2, 80)] + [(80, 1), (5, 5), (7, 3), (7, 3)]
+    return hub + ring
+
+
+def test_pagerank_with_a_salted_hub_matches_definition(spark):
+    edges = skewed_graph()
+    got = dict(pr.pagerank(edge_df(spark, edges), iterations=6).ranks.collect())
+    want = python_pagerank(edges, 6)
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[v], want[v], rel_tol=1e-9) for v in want)
+
+
+def test_search_with_a_salted_hub_matches_definition(spark):
+    edges = skewed_graph()
+    src = tr.single_run_sources(spark, [80])
+    got = {r["id"]: r["dist"] for r in tr.bfs_distances(edge_df(spark, edges), src, True).collect()}
+    assert got == python_bfs(edges, [80])
