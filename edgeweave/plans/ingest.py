@@ -153,6 +153,7 @@ def upsert_follower_counts(edges: DataFrame, store: str, batches_per_merge: int
     done = merged_batches(spark, store)
     if done is not None:
         present = present.join(done, "load_batch", "left_anti")
+    # One value per six-hour landing batch: bounded by time, not by data size.
     pending = sorted(r["load_batch"] for r in present.collect())
     step = len(pending) if batches_per_merge is None else batches_per_merge
     merges = 0

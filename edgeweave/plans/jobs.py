@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeweave import sinks
-from edgeweave.functions.ids import parse_id
 from edgeweave.operators import degrees as deg
 from edgeweave.operators import motifs as mo
 from edgeweave.operators.edges import max_filter

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeweave.functions.hashing import coin_flip
+from edgeweave.operators.degrees import follower_counts
 from edgeweave.plans.iterate import materialize
 
 # Most centroids a start set may hold; larger sets would not be collected.
@@ -180,3 +181,12 @@ def collect_centroids(df: DataFrame) -> list:
     if len(rows) > MAX_CENTROIDS:
         raise ValueError(f"more than {MAX_CENTROIDS} centroids")
     return [(r["cluster"], int(r["centroid"])) for r in rows]
+
+
+def cluster_users(edges: DataFrame, k: int = 4, max_iter: int = 10, seed: int = 42) -> DataFrame:
+    """Whole audience-size segmentation: follower counts of ``edges``,
+    seeded integer k-means on them, and every followed account with its
+    final cluster: ``(user_id, followers, cluster, centroid)``."""
+    counts = materialize(follower_counts(edges))
+    result = kmeans(counts, "followers", k, max_iter, seed)
+    return assign(counts, "followers", [(c, v) for c, v, _ in result.centroids])

@@ -161,9 +161,17 @@ def pagerank_until(edges: DataFrame, tolerance: float = 1e-6, max_iterations: in
                       _scratch_rounds(edges.sparkSession, "pagerank"), tolerance=tolerance)
 
 
-def top_ranked(ranks: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` highest ranks, ties broken by ascending id (a bounded top-k)."""
-    return ranks.orderBy(F.desc("rank"), F.asc("id")).limit(n).select("id", "rank")
+def top_ranked(ranks: DataFrame, n: int = 100, dummy_id: int | None = None) -> DataFrame:
+    """The ``n`` highest ranks, ties broken by ascending id (a bounded top-k).
+
+    With ``dummy_id`` (chain graphs), the dummy vertex's row ``(dummy_id,
+    0.0)`` comes first, giving ``n + 1`` rows.
+    """
+    top = ranks.orderBy(F.desc("rank"), F.asc("id")).limit(n).select("id", "rank")
+    if dummy_id is None:
+        return top
+    dummy = ranks.sparkSession.createDataFrame([(int(dummy_id), 0.0)], "id bigint, rank double")
+    return dummy.unionByName(top)
 
 
 def trace_frame(spark, trace: list) -> DataFrame:

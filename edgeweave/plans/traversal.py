@@ -107,3 +107,26 @@ def estimate_diameter(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def level_sizes(distances: DataFrame) -> DataFrame:
     """Accounts reached at each distance of each run: ``(run_id, dist, accounts)``."""
     return distances.groupBy("run_id", "dist").agg(F.count(F.lit(1)).alias("accounts"))
+
+
+def double_sweep(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """A tighter lower bound on the diameter for each run.
+
+    The first sweep is the textbook search from the run's sources; its
+    farthest account (smallest id among the farthest) starts a second
+    sweep.  Every search's largest distance is a lower bound on the
+    diameter, so the larger of the two is too.  Both sweeps of all runs
+    share the multi-run search, so each sweep is one loop.
+    Returns ``(run_id, first_sweep, farthest, second_sweep, diameter)``;
+    runs whose first sweep reaches only its sources keep ``first_sweep`` 0.
+    """
+    first = search(edges, sources)
+    best = first.groupBy("run_id").agg(F.max("dist").alias("first_sweep"))
+    far = (first.join(best, "run_id").where(F.col("dist") == F.col("first_sweep"))
+           .groupBy("run_id", "first_sweep").agg(F.min("id").alias("farthest")))
+    second = search(edges, far.select("run_id", F.col("farthest").alias("id")))
+    reach = second.groupBy("run_id").agg(F.max("dist").alias("second_sweep"))
+    return far.join(reach, "run_id").select(
+        F.col("run_id").cast("int"), F.col("first_sweep").cast("int"), "farthest",
+        F.col("second_sweep").cast("int"),
+        F.greatest("first_sweep", "second_sweep").cast("int").alias("diameter"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from edgeweave.operators import degrees as deg
 from edgeweave.plans import kmeans as km
-from edgeweave.plans.iterate import materialize
 from edgeweave.queries.counts import FOLLOWER_COUNTS_SQL
 from edgeweave.sources import counts as sc
 from edgeweave.sources import tables as tb
@@ -77,9 +76,7 @@ def kmeans_trace(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
 
 def cluster_users(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Every followed account with its final audience-size cluster."""
-    counts = materialize(_counts(spark, tables_dir))
-    result = km.kmeans(counts, "followers", k, MAX_ROUNDS, SEED)
-    return km.assign(counts, "followers", [(c, v) for c, v, _ in result.centroids])
+    return km.cluster_users(tb.follow_edges(spark, tables_dir), k, MAX_ROUNDS, SEED)
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:

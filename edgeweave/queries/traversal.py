@@ -73,3 +73,8 @@ FROM (SELECT run_id, true AS include_sinks, max(dist) AS diameter FROM walk GROU
       UNION ALL
       SELECT run_id, false, max(dist) FROM tracked GROUP BY run_id)
 """
+
+
+def diameter_double_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Double-sweep lower bound on the diameter for every stored run."""
+    return tr.double_sweep(tb.edges(spark, tables_dir), _sources(spark, tables_dir))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from edgeweave.operators import degrees
 from edgeweave.plans import ingest
 from edgeweave.plans import jobs as pj
-from edgeweave.plans import kmeans as km
 from edgeweave.plans import pagerank as pr
 from edgeweave.sources import tables as tb
 from edgeweave.sources.edges import validate_edge_lines

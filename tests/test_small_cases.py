@@ -5,7 +5,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import edge_df
 from edgeweave.operators import degrees, edges as ed, motifs
@@ -262,3 +261,43 @@ def test_search_with_a_salted_hub_matches_definition(spark):
     src = tr.single_run_sources(spark, [80])
     got = {r["id"]: r["dist"] for r in tr.bfs_distances(edge_df(spark, edges), src, True).collect()}
     assert got == python_bfs(edges, [80])
+
+
+def test_top_hundred_with_dummy_row(spark):
+    ranks = pr.pagerank(chain_graph(spark, 100), iterations=10, dummy_id=0).ranks
+    top = [(r["id"], r["rank"]) for r in pr.top_ranked(ranks, 100, dummy_id=0).collect()]
+    assert len(top) == 101 and top[0] == (0, 0.0)
+    assert [i for i, _ in top[1:]] == list(range(11, 101)) + list(range(111, 121))
+    assert math.isclose(top[1][1], 1.1046221254e-4, rel_tol=1e-9)
+
+
+def test_double_sweep_bounds(spark):
+    # 9 -> 1 -> 2 -> 3 -> 4 and 10 -> 9: from 2 the first sweep reaches 4 at
+    # distance 2; from 4 nothing is reached, so the bound stays 2.
+    edges = [(9, 1), (1, 2), (2, 3), (3, 4), (10, 9)]
+    src = tr.single_run_sources(spark, [2])
+    row = tr.double_sweep(edge_df(spark, edges), src).first()
+    assert (row["first_sweep"], row["farthest"], row["second_sweep"], row["diameter"]) == (2, 4, 0, 2)
+    # a cycle 1 -> 2 -> 3 -> 4 -> 1 seen from 1: farthest 4 at 3, then 3 again
+    cyc = [(1, 2), (2, 3), (3, 4), (4, 1)]
+    row = tr.double_sweep(edge_df(spark, cyc), tr.single_run_sources(spark, [1])).first()
+    assert (row["first_sweep"], row["farthest"], row["second_sweep"], row["diameter"]) == (3, 4, 3, 3)
+
+
+def test_double_sweep_on_tables_matches_python(spark, data_dir):
+    import os
+    from edgeweave.sources import tables as tb
+    tables = os.path.join(data_dir, "sf0.001")
+    edges = [tuple(r) for r in tb.edges(spark, tables).collect()]
+    runs = {}
+    for r in tb.bfs_sources(spark, tables).collect():
+        runs.setdefault(r["run_id"], []).append(r["user_id"])
+    sources = spark.createDataFrame([(k, v) for k, vs in runs.items() for v in vs],
+                                    "run_id int, id bigint")
+    got = {r["run_id"]: tuple(r)[1:] for r in tr.double_sweep(tb.edges(spark, tables), sources).collect()}
+    for run, ids in runs.items():
+        first = python_bfs(edges, ids)
+        top = max(first.values())
+        far = min(v for v, d in first.items() if d == top)
+        second = max(python_bfs(edges, [far]).values())
+        assert got[run] == (top, far, second, max(top, second)), run
