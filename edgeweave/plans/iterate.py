@@ -53,6 +53,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Rows a bucket of a stored loop-invariant table should hold (tens of MB).
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Buckets for a stored table of ``rows`` rows: about ``ROWS_PER_BUCKET``
+    rows each, at least the cluster's parallelism and at most the shuffle
+    partition count.  Bucketed sides are never coalesced by adaptive
+    execution, so they are sized here instead."""
+    wanted = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_BUCKET))
+    return max(1, min(shuffle_partitions(spark), wanted))
+
+
 def bucketed_table(df: DataFrame, by: list, name: str, buckets: int | None = None,
                    partition_by: list | None = None) -> str:
     """Store ``df`` as an external table bucketed by ``by`` in the shared

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
 from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
-from edgeweave.plans.iterate import bucketed_table, list_subfolders, shuffle_partitions
+from edgeweave.plans.iterate import bucket_count, bucketed_table, list_subfolders
 from edgeweave.session import scratch_dir
 
 
@@ -63,18 +63,21 @@ def prepare(edges: DataFrame, dummy_id: int | None = None) -> RankGraph:
         vertices = vertices.where(F.col("id") != F.lit(dummy_id))
         e = e.where((F.col("dst") != F.lit(dummy_id)) & (F.col("src") != F.lit(dummy_id)))
     spark = edges.sparkSession
-    buckets = shuffle_partitions(spark)
-    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    # Held only while the two stored tables are built from it.
+    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).persist()
+    rows = pairs.count()
+    buckets = bucket_count(spark, rows)
     out = pairs.groupBy("src").agg(F.sum("m").alias("out"))
     # Followers of very many accounts are spread over several buckets.
-    hot = hot_keys(pairs, "src", HOT_SHARE / buckets)
+    hot = hot_keys(pairs, "src", HOT_SHARE / buckets, rows=rows)
     weights = spark.table(bucketed_table(
         salt_rows(pairs.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")),
                   "src", hot, buckets, "dst"),
-        ["src", SALT], "rank_weights"))
+        ["src", SALT], "rank_weights", buckets))
     vtable = spark.table(bucketed_table(
         vertices.join(out.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.col("out").isNull().alias("dangling")), ["id"], "rank_vertices"))
+        .select("id", F.col("out").isNull().alias("dangling")), ["id"], "rank_vertices", buckets))
+    pairs.unpersist()
     return RankGraph(weights, vtable, vtable.count(), hot, buckets)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
 from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
-from edgeweave.plans.iterate import append_to_table, bucketed_table, is_empty, shuffle_partitions
+from edgeweave.plans.iterate import append_to_table, bucket_count, bucketed_table, is_empty
 
 # An account is salted when its out-edges exceed this share of one bucket's
 # fair share of the edges.
@@ -44,13 +44,16 @@ def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None)
     nor the visited set move.
     """
     spark = edges.sparkSession
-    buckets = shuffle_partitions(spark)
-    distinct = non_null_edges(edges).distinct()
-    hot = hot_keys(distinct, "src", HOT_SHARE / buckets)
+    # Held only while the stored edge table is built from it.
+    distinct = non_null_edges(edges).distinct().persist()
+    rows = distinct.count()
+    buckets = bucket_count(spark, rows)
+    hot = hot_keys(distinct, "src", HOT_SHARE / buckets, rows=rows)
     e = spark.table(bucketed_table(salt_rows(distinct, "src", hot, buckets, "dst"),
-                                   ["src", SALT], "bfs_edges"))
+                                   ["src", SALT], "bfs_edges", buckets))
+    distinct.unpersist()
     seed = sources.select("run_id", "id").distinct().withColumn("dist", F.lit(0))
-    visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", partition_by=["dist"])
+    visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", buckets, partition_by=["dist"])
     d = 0
     while max_rounds is None or d < max_rounds:
         frontier = fan_out(spark.table(visited).where(F.col("dist") == d)

@@ -84,3 +84,31 @@ def test_search_distances_are_consistent(spark, edges, sources):
         if u in dist:
             assert v in dist and dist[v] <= dist[u] + 1
     assert all(dist[s] == 0 for s in sources)
+
+
+@SETTINGS
+@given(edge_lists)
+def test_closing_modes_agree_on_distinct_edges(spark, edges):
+    distinct = sorted({e for e in edges if e[0] is not None and e[1] is not None})
+    df = edge_df(spark, distinct)
+    walks = sorted(tuple(r) for r in motifs.closed_walks(df).collect())
+    assert walks == sorted(tuple(r) for r in motifs.closed_paths(df).collect())
+    assert motifs.triangle_count(df, "inner").first() == motifs.triangle_count(df, "semi").first()
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    edges = [(i % 13, (i * 7) % 13) for i in range(60)] + [(1, 1), (2, 3), (2, 3), (3, 2)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            df = edge_df(spark, edges).repartition(int(parts))
+            ranks = sorted((i, round(r, 12)) for i, r in pr.pagerank(df, 4).ranks.collect())
+            dist = sorted(tuple(r) for r in tr.bfs_distances(
+                df, tr.single_run_sources(spark, [1, 5]), include_sinks=True).collect())
+            results.append((tuple(motifs.triangle_count(df).first()), ranks, dist,
+                            degrees.two_hop_count(df).first()["paths"]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
