@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeweave.session import checkpoint_dir, scratch_dir
 
@@ -90,3 +91,15 @@ def bucketed_table(df: DataFrame, by: list, name: str, buckets: int | None = Non
 def append_to_table(df: DataFrame, table: str) -> None:
     """Append rows to a stored (bucketed) table, keeping its bucketing."""
     df.write.mode("append").insertInto(table)
+
+
+# Largest row count of a per-round side that is replicated to every task; the
+# count is known exactly (vertex count, observed frontier size), so the
+# broadcast size is proven, and larger sides use a shuffled hash join.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_side(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``df`` when its known row count is at most ``BROADCAST_ROWS``,
+    else hash-join it after a shuffle (no sort of the stored side)."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df.hint("shuffle_hash")

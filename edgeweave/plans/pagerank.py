@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
-from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
-from edgeweave.plans.iterate import bucket_count, bucketed_table, list_subfolders
+from edgeweave.operators.skew import SALT, fan_out, salt_rows
+from edgeweave.plans.iterate import bucket_count, bucketed_table, join_side, list_subfolders
 from edgeweave.session import scratch_dir
 
 
+RANK_SCHEMA = "id bigint, dangling boolean, rank double"
+
 # A source is salted when it holds more than this share of one bucket's
 # fair share of the pairs.
 HOT_SHARE = 0.5
@@ -57,28 +59,34 @@ def prepare(edges: DataFrame, dummy_id: int | None = None) -> RankGraph:
     (for generated chain graphs), the dummy is left out of the vertices and
     edges into it are removed afterwards, so chain tails become dangling.
     """
-    e = non_null_edges(edges)
-    vertices = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    spark = edges.sparkSession
+    # Pairs with multiplicities and per-source totals are held (cached, not
+    # a lineage cut) only while the two stored tables are built from them.
+    pairs = non_null_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).persist()
+    vertices = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     if dummy_id is not None:
         vertices = vertices.where(F.col("id") != F.lit(dummy_id))
-        e = e.where((F.col("dst") != F.lit(dummy_id)) & (F.col("src") != F.lit(dummy_id)))
-    spark = edges.sparkSession
-    # Held only while the two stored tables are built from it.
-    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).persist()
-    rows = pairs.count()
+        pairs = pairs.where((F.col("dst") != F.lit(dummy_id)) & (F.col("src") != F.lit(dummy_id)))
+    out = (pairs.groupBy("src").agg(F.sum("m").alias("out"), F.count(F.lit(1)).alias("k"))
+           .persist())
+    rows = int(out.agg(F.coalesce(F.sum("k"), F.lit(0))).first()[0])
     buckets = bucket_count(spark, rows)
-    out = pairs.groupBy("src").agg(F.sum("m").alias("out"))
     # Followers of very many accounts are spread over several buckets.
-    hot = hot_keys(pairs, "src", HOT_SHARE / buckets, rows=rows)
+    hot = [r["src"] for r in out.where(F.col("k") > HOT_SHARE / buckets * rows)
+           .orderBy(F.desc("k")).limit(2 * buckets).collect()]
     weights = spark.table(bucketed_table(
         salt_rows(pairs.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")),
                   "src", hot, buckets, "dst"),
         ["src", SALT], "rank_weights", buckets))
+    counted = Observation("rank_vertices")
     vtable = spark.table(bucketed_table(
         vertices.join(out.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.col("out").isNull().alias("dangling")), ["id"], "rank_vertices", buckets))
+        .select("id", F.col("out").isNull().alias("dangling"))
+        .observe(counted, F.count(F.lit(1)).alias("n")), ["id"], "rank_vertices", buckets))
+    n = int(counted.get["n"])
+    out.unpersist()
     pairs.unpersist()
-    return RankGraph(weights, vtable, vtable.count(), hot, buckets)
+    return RankGraph(weights, vtable, n, hot, buckets)
 
 
 def _stats(ranks: DataFrame) -> tuple[float, float]:
@@ -100,12 +108,13 @@ def with_dangling(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 def step(graph: RankGraph, ranks: DataFrame, dangling_mass: float) -> DataFrame:
     """One round: ranks (id, dangling, rank) -> new ranks, not yet computed."""
     sent = fan_out(ranks.select(F.col("id").alias("src"), "rank"), "src", graph.hot, graph.salts)
+    sent_rows = graph.n + len(graph.hot) * graph.salts
     contrib = (graph.weights
-               .join(sent.hint("shuffle_hash"), ["src", SALT])
+               .join(join_side(sent, sent_rows), ["src", SALT])
                .groupBy(F.col("dst").alias("id"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("incoming")))
     spread = dangling_mass / graph.n if graph.n else 0.0
-    return graph.vertices.join(contrib, "id", "left").select(
+    return graph.vertices.join(contrib.hint("shuffle_hash"), "id", "left").select(
         "id", "dangling",
         (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(spread)).alias("rank"))
 
@@ -134,7 +143,7 @@ def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int, round_path, firs
         seen = Observation(f"pagerank_round_{i}")
         new.observe(seen, *metrics).select("id", "dangling", "rank") \
             .write.mode("overwrite").parquet(round_path(i))
-        ranks = spark.read.parquet(round_path(i))
+        ranks = spark.read.schema(RANK_SCHEMA).parquet(round_path(i))
         values = seen.get
         total, dangling_mass = float(values["t"] or 0.0), float(values["d"] or 0.0)
         trace.append((i, total))

@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
 from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
-from edgeweave.plans.iterate import append_to_table, bucket_count, bucketed_table, is_empty
+from edgeweave.plans.iterate import (
+    append_to_table,
+    bucket_count,
+    bucketed_table,
+    is_empty,
+    join_side,
+)
 
 # An account is salted when its out-edges exceed this share of one bucket's
 # fair share of the edges.
@@ -54,18 +60,21 @@ def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None)
     distinct.unpersist()
     seed = sources.select("run_id", "id").distinct().withColumn("dist", F.lit(0))
     visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", buckets, partition_by=["dist"])
+    frontier_rows = spark.table(visited).count()
     d = 0
     while max_rounds is None or d < max_rounds:
         frontier = fan_out(spark.table(visited).where(F.col("dist") == d)
                            .select("run_id", F.col("id").alias("src")), "src", hot, buckets)
-        reached = (frontier.join(e, ["src", SALT])
+        fanned_rows = frontier_rows * (buckets if hot else 1)
+        reached = (e.join(join_side(frontier, fanned_rows), ["src", SALT])
                    .select("run_id", F.col("dst").alias("id")).distinct())
         found = Observation(f"bfs_round_{d + 1}")
         new = (reached.join(spark.table(visited), ["run_id", "id"], "left_anti")
                .withColumn("dist", F.lit(d + 1))
                .observe(found, F.count(F.lit(1)).alias("n")))
         append_to_table(new, visited)
-        if found.get["n"] == 0:
+        frontier_rows = found.get["n"]
+        if frontier_rows == 0:
             break
         d += 1
     return spark.table(visited)
