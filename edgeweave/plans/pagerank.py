@@ -166,7 +166,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, dummy_id: int | None = None
                       _scratch_rounds(edges.sparkSession, "pagerank"))
 
 
-def pagerank_until(edges: DataFrame, tolerance: float = 1e-6, max_iterations: int = 100) -> PageRankResult:
+def pagerank_until(edges: DataFrame, tolerance: float = 0.05, max_iterations: int = 10) -> PageRankResult:
     """Undamped PageRank stopped once the L1 change of a round is below ``tolerance``."""
     graph = prepare(edges)
     return run_rounds(graph, initial_ranks(graph), max_iterations,

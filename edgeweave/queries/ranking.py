@@ -26,10 +26,12 @@ def pagerank_top(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFram
     return pr.top_ranked(pr.pagerank(tb.edges(spark, tables_dir), ROUNDS).ranks, n)
 
 
-def approx_pagerank(spark: SparkSession, tables_dir: str, tolerance: float = 1e-6,
-                    max_iterations: int = 100) -> DataFrame:
-    """Undamped PageRank stopped when a round changes ranks by less than
-    ``tolerance`` in L1 norm, saving rounds on large graphs."""
+def approx_pagerank(spark: SparkSession, tables_dir: str, tolerance: float = 0.05,
+                    max_iterations: int = ROUNDS) -> DataFrame:
+    """Undamped PageRank stopped once a round moves less than ``tolerance``
+    of the total rank (L1 change), at most the usual ten rounds; saves
+    rounds on large graphs.  Undamped ranks settle slowly, so the tolerance
+    is a share of the mass, not a per-vertex epsilon."""
     return pr.pagerank_until(tb.edges(spark, tables_dir), tolerance, max_iterations).ranks
 
 

@@ -301,3 +301,16 @@ def test_double_sweep_on_tables_matches_python(spark, data_dir):
         far = min(v for v, d in first.items() if d == top)
         second = max(python_bfs(edges, [far]).values())
         assert got[run] == (top, far, second, max(top, second)), run
+
+
+def test_early_stop_stops_when_change_is_small(spark):
+    edges = edge_df(spark, skewed_graph())
+    exact = dict(pr.pagerank(edges, iterations=10).ranks.collect())
+    early = pr.pagerank_until(edges, tolerance=0.5, max_iterations=10)
+    assert 1 <= len(early.trace) < 10
+    loose = dict(early.ranks.collect())
+    assert loose.keys() == exact.keys()
+    assert abs(sum(loose.values()) - 1.0) < 1e-9
+    full = pr.pagerank_until(edges, tolerance=0.0, max_iterations=10)
+    assert len(full.trace) == 10
+    assert all(math.isclose(v, exact[k], rel_tol=1e-9) for k, v in full.ranks.collect())
