@@ -53,7 +53,8 @@ def degrees_stream(edges: DataFrame, sink: str, checkpoint: str, paths_sink: str
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         if paths_sink is not None:
-            old = read_keyed(spark, sink, ["id"], ["in_degree", "out_degree"], before=batch_id)
+            old = read_keyed(spark, sink, ["id"], ["in_degree", "out_degree"], before=batch_id,
+                             only=df)
             new = df.select("id", (F.col("in_degree") * F.col("out_degree")).alias("p_new"))
             if old is not None:
                 old = old.select("id", (F.col("in_degree") * F.col("out_degree")).alias("p_old"))

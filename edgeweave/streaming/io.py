@@ -56,11 +56,14 @@ def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> D
 
 
 def read_keyed(spark: SparkSession, sink: str, keys: list, values: list,
-               before: int | None = None) -> DataFrame | None:
-    """Latest row per key of a keyed sink: the values from the highest batch id."""
+               before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+    """Latest row per key of a keyed sink: the values from the highest batch id.
+    With ``only``, just the keys present in that DataFrame are read."""
     df = read_batches(spark, sink, before)
     if df is None:
         return None
+    if only is not None:
+        df = df.join(only.select(*keys).distinct(), keys, "left_semi")
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("v")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
