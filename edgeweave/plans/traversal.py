@@ -18,6 +18,8 @@ distances; one search therefore serves both modes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -36,11 +38,34 @@ from edgeweave.plans.iterate import (
 HOT_SHARE = 0.5
 
 
-def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None) -> DataFrame:
+@dataclass
+class SearchGraph:
+    edges: DataFrame   # distinct (src, dst, salt), stored bucketed by (src, salt)
+    hot: list          # salted accounts
+    buckets: int
+
+
+def prepare(edges: DataFrame) -> SearchGraph:
+    """Store the distinct edges bucketed by ``src`` (hot accounts salted)."""
+    spark = edges.sparkSession
+    # Held only while the stored edge table is built from it.
+    distinct = non_null_edges(edges).distinct().persist()
+    rows = distinct.count()
+    buckets = bucket_count(spark, rows)
+    hot = hot_keys(distinct, "src", HOT_SHARE / buckets, rows=rows)
+    stored = spark.table(bucketed_table(salt_rows(distinct, "src", hot, buckets, "dst"),
+                                        ["src", SALT], "bfs_edges", buckets))
+    distinct.unpersist()
+    return SearchGraph(stored, hot, buckets)
+
+
+def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None,
+           graph: SearchGraph | None = None) -> DataFrame:
     """Textbook BFS from every run's sources: ``(run_id, id, dist)``.
 
     ``sources`` has ``run_id`` and ``id``; repeated sources count once, and a
-    source is at distance 0 even if it appears in no edge.
+    source is at distance 0 even if it appears in no edge.  ``graph`` reuses
+    edges already stored by ``prepare``.
 
     The distinct edges are stored bucketed by ``src`` and the visited set
     bucketed by ``(run_id, id)`` and partitioned by ``dist``.  A round reads
@@ -50,14 +75,8 @@ def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None)
     nor the visited set move.
     """
     spark = edges.sparkSession
-    # Held only while the stored edge table is built from it.
-    distinct = non_null_edges(edges).distinct().persist()
-    rows = distinct.count()
-    buckets = bucket_count(spark, rows)
-    hot = hot_keys(distinct, "src", HOT_SHARE / buckets, rows=rows)
-    e = spark.table(bucketed_table(salt_rows(distinct, "src", hot, buckets, "dst"),
-                                   ["src", SALT], "bfs_edges", buckets))
-    distinct.unpersist()
+    graph = graph or prepare(edges)
+    e, hot, buckets = graph.edges, graph.hot, graph.buckets
     seed = sources.select("run_id", "id").distinct().withColumn("dist", F.lit(0))
     visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", buckets, partition_by=["dist"])
     frontier_rows = spark.table(visited).count()
@@ -132,11 +151,12 @@ def double_sweep(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Returns ``(run_id, first_sweep, farthest, second_sweep, diameter)``;
     runs whose first sweep reaches only its sources keep ``first_sweep`` 0.
     """
-    first = search(edges, sources)
+    graph = prepare(edges)
+    first = search(edges, sources, graph=graph)
     best = first.groupBy("run_id").agg(F.max("dist").alias("first_sweep"))
     far = (first.join(best, "run_id").where(F.col("dist") == F.col("first_sweep"))
            .groupBy("run_id", "first_sweep").agg(F.min("id").alias("farthest")))
-    second = search(edges, far.select("run_id", F.col("farthest").alias("id")))
+    second = search(edges, far.select("run_id", F.col("farthest").alias("id")), graph=graph)
     reach = second.groupBy("run_id").agg(F.max("dist").alias("second_sweep"))
     return far.join(reach, "run_id").select(
         F.col("run_id").cast("int"), F.col("first_sweep").cast("int"), "farthest",
