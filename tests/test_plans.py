@@ -38,3 +38,25 @@ def test_no_python_udf_in_query_plans(spark, data_dir):
                counts.edge_quality_report(spark, tables), degrees.degrees(tb.edges(spark, tables))]:
         p = plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_hot_keys_are_bounded_and_salting_spreads_them(spark):
+    from pyspark.sql import functions as F
+    from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
+    from edgeweave.plans.iterate import bucket_count
+    rows = [(1, i) for i in range(300)] + [(i, i + 1) for i in range(2, 102)]
+    df = spark.createDataFrame(rows, "src long, dst long")
+    hot = hot_keys(df, "src", 0.25)
+    assert hot == [1]
+    salted = salt_rows(df, "src", hot, 4, "dst")
+    spread = {r[SALT] for r in salted.where(F.col("src") == 1).select(SALT).collect()}
+    assert len(spread) == 4
+    assert {r[SALT] for r in salted.where(F.col("src") != 1).select(SALT).collect()} == {0}
+    ranks = spark.createDataFrame([(1, 0.5), (2, 0.5)], "src long, rank double")
+    fanned = fan_out(ranks, "src", hot, 4).groupBy("src").count().collect()
+    assert dict((r["src"], r["count"]) for r in fanned) == {1: 4, 2: 1}
+    # every salted row meets exactly one copy of its key on the other side
+    assert salted.join(fan_out(ranks, "src", hot, 4), ["src", SALT]).count() == 301
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 1 <= bucket_count(spark, 10) <= parts
+    assert bucket_count(spark, 10**12) == parts
