@@ -76,12 +76,30 @@ def merge_named(centroids) -> list:
     return sorted(((name, value) for value, name in best.items()), key=lambda t: t[1])
 
 
+# Above this many centroids the assignment uses literal arrays instead of a
+# chain of comparisons, keeping the expression small.
+CHAIN_LIMIT = 32
+
+
 def nearest(x: Column, merged: list, what: str) -> Column:
     """Nearest centroid's index, value or name for ``x`` (ties to the smaller value).
 
     With centroids sorted ``c_1 < ... < c_j``, ``x`` belongs to ``c_i`` when
-    ``x - c_i <= c_(i+1) - x`` and it does not belong to an earlier one.
+    ``x - c_i <= c_(i+1) - x`` and it does not belong to an earlier one.  For
+    many centroids the index is the number of neighbouring pairs that ``x``
+    has passed, counted over literal arrays.
     """
+    if len(merged) > CHAIN_LIMIT:
+        lows = F.array(*[F.lit(v).cast("bigint") for _, v in merged[:-1]])
+        highs = F.array(*[F.lit(v).cast("bigint") for _, v in merged[1:]])
+        passed = F.filter(F.arrays_zip(lows.alias("lo"), highs.alias("hi")),
+                          lambda p: x - p["lo"] > p["hi"] - x)
+        index = F.size(passed)
+        if what == "index":
+            return index
+        values = (F.array(*[F.lit(v).cast("bigint") for _, v in merged]) if what == "value"
+                  else F.array(*[F.lit(c) for c, _ in merged]))
+        return F.element_at(values, index + 1)
     pick = {"index": lambda i: F.lit(i),
             "value": lambda i: F.lit(merged[i][1]).cast("bigint"),
             "name": lambda i: F.lit(merged[i][0])}[what]
@@ -100,7 +118,8 @@ def assign(points: DataFrame, col: str, centroids) -> DataFrame:
             .withColumn("centroid", nearest(x, merged, "value")))
 
 
-def _truncated_mean(total: int, size: int) -> int:
+def truncated_mean(total: int, size: int) -> int:
+    """Integer mean truncated toward zero."""
     q = abs(total) // size
     return q if total >= 0 else -q
 
@@ -111,9 +130,7 @@ def round_stats(hist: DataFrame, centroids) -> tuple[list, int]:
     merged = merge_named(centroids)
     x, n = F.col("x"), F.col("n")
     idx = nearest(x, merged, "index")
-    diff = F.lit(0).cast("bigint")
-    for i in range(len(merged) - 1, -1, -1):
-        diff = F.when(idx == i, F.lit(merged[i][1]).cast("bigint") - x).otherwise(diff)
+    diff = nearest(x, merged, "value") - x
     rows = (hist.select(idx.alias("i"), n, x, diff.alias("diff"))
             .groupBy("i")
             .agg(F.sum("n").cast("bigint").alias("size"),
@@ -141,7 +158,7 @@ def kmeans_histogram(hist: DataFrame, start, max_iter: int = 10, prev_sse: int =
     result.trace = [(first_round - 1, c, v, None, None) for c, v in current]
     for i in range(first_round, first_round + max_iter):
         stats, sse = round_stats(hist, current)
-        updated = [(name, _truncated_mean(total, size), size) for name, _, size, total in stats]
+        updated = [(name, truncated_mean(total, size), size) for name, _, size, total in stats]
         result.trace.extend((i, c, v, s, sse) for c, v, s in updated)
         result.sse.append(sse)
         result.centroids = updated

@@ -41,7 +41,7 @@ def update_centroids(spark: SparkSession, tables_dir: str, set_id: int = DEFAULT
     """Truncated integer mean of each cluster after assignment to a stored set."""
     hist = km.histogram(_counts(spark, tables_dir), "followers")
     stats, _ = km.round_stats(hist, _stored_set(spark, tables_dir, set_id))
-    rows = [(name, km._truncated_mean(total, size), size) for name, _, size, total in stats]
+    rows = [(name, km.truncated_mean(total, size), size) for name, _, size, total in stats]
     return km.centroid_rows(spark, rows)
 
 

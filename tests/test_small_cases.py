@@ -314,3 +314,24 @@ def test_early_stop_stops_when_change_is_small(spark):
     full = pr.pagerank_until(edges, tolerance=0.0, max_iterations=10)
     assert len(full.trace) == 10
     assert all(math.isclose(v, exact[k], rel_tol=1e-9) for k, v in full.ranks.collect())
+
+
+@pytest.mark.parametrize("k", [3, 40])
+def test_assignment_matches_brute_force(spark, k):
+    values = list(range(0, 400, 3)) + [7, 7, 1000, 5]
+    cents = [(f"c{i + 1}", (i * 37) % 401) for i in range(k)] + [("c0", 74)]
+    points = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "user_id long, followers long")
+    got = {r["user_id"]: (r["cluster"], r["centroid"]) for r in km.assign(points, "followers", cents).collect()}
+    merged = km.merge_named(cents)
+    for i, v in enumerate(values):
+        best = min(merged, key=lambda c: (abs(c[1] - v), c[1]))
+        assert got[i] == best, (v, got[i], best)
+    hist = km.histogram(points, "followers")
+    stats, sse = km.round_stats(hist, cents)
+    by_name = {}
+    for v in values:
+        name, c = min(merged, key=lambda c: (abs(c[1] - v), c[1]))
+        by_name.setdefault(name, []).append(v)
+    assert sse == sum((min(merged, key=lambda c: (abs(c[1] - v), c[1]))[1] - v) ** 2 for v in values)
+    assert {name: (size, total) for name, _, size, total in stats} == {
+        n: (len(vs), sum(vs)) for n, vs in by_name.items()}
