@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeweave.llm.rows import keep_rows, map_batches, read_table, row_key, table, utf8, whole_text
+from edgeweave.llm.rows import (
+    by_id,
+    keep_rows,
+    map_batches,
+    read_table,
+    row_key,
+    table,
+    utf8,
+    whole_text,
+)
 from edgeweave.plans.iterate import materialize
 
 PIECE = 4096
@@ -107,16 +116,19 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                  .agg(F.min("piece").alias("low"), F.max("piece").alias("high"))
                  .where("low != high").select(*same_print).distinct()
                  .withColumn("differs", F.lit(True)))
-    told_apart = (prints.join(differing, same_print, "left")
-                  .withColumn("text_group", F.when(F.col("differs"), F.col("text_sha256"))
-                              .otherwise(F.lit(""))).drop("differs"))
-
-    group = [*same_print, "text_group"]
-    by_id = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    groups = told_apart.groupBy(*group).agg(F.min("doc_id").alias("keep_id"),
-                                            F.count("*").alias("group_size"),
-                                            F.min_by("row", by_id).alias("keep_row"))
-    return told_apart.join(groups, group).select(
+    # One row per distinct text from here on, so that copies never meet in one task.
+    text_of = [*same_print, "text_sha256"]
+    variants = prints.groupBy(*text_of).agg(
+        F.min("doc_id").alias("least_id"), F.count("*").alias("rows"),
+        F.min(by_id()).alias("by"), F.min_by("row", by_id()).alias("row"))
+    variants = variants.join(differing, same_print, "left").withColumn(
+        "variant", F.when(F.col("differs"), F.col("text_sha256")).otherwise(F.lit("")))
+    group = [*same_print, "variant"]
+    groups = variants.groupBy(*group).agg(F.min("least_id").alias("keep_id"),
+                                          F.sum("rows").alias("group_size"),
+                                          F.min_by("row", "by").alias("keep_row"))
+    named = variants.select(*text_of, "variant").join(groups, group).drop("variant")
+    return prints.join(named, text_of).select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         "text_sha256", "row_key")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +55,25 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def by_id() -> Column:
+    """Orders rows by id with null ids last."""
+    return F.coalesce("doc_id", F.lit((1 << 63) - 1))
+
+
+def named_in(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``docs`` with the rows named by ``doc_id`` and ``row_key``."""
+    named = named.select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+    tagged = docs.withColumn("_row_key", row_key())
+    return tagged.join(named, tagged["_row_key"].eqNullSafe(named["_key"])
+                       & tagged["doc_id"].eqNullSafe(named["_id"]), how)
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` named by ``kept`` (``doc_id``, ``row_key``), each once.
 
     Rows repeated with the same id and text count as one.  All columns of
     ``docs`` come back under their names.
     """
-    named = kept.select(F.col("doc_id").alias("_kept_id"), F.col("row_key").alias("_kept_key"))
-    tagged = docs.withColumn("_row_key", row_key())
-    found = tagged.join(named, tagged["_row_key"].eqNullSafe(named["_kept_key"])
-                        & tagged["doc_id"].eqNullSafe(named["_kept_id"]), "left_semi")
+    found = named_in(docs, kept, "left_semi")
     return found.dropDuplicates(["_row_key", "doc_id"]).select(*docs.columns)
 
-
-def offsets(counts: np.ndarray) -> np.ndarray:
-    """Start positions of runs of the given lengths."""
-    return np.concatenate(([0], np.cumsum(counts)[:-1])) if len(counts) else np.zeros(0, np.int64)

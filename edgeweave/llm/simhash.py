@@ -19,7 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeweave.llm.rows import keep_rows, map_batches, read_table, row_key, table, utf8, whole_text
+from edgeweave.llm.rows import (
+    by_id,
+    keep_rows,
+    map_batches,
+    read_table,
+    row_key,
+    table,
+    utf8,
+    whole_text,
+)
 from edgeweave.operators.components import connected_components
 from edgeweave.plans.iterate import materialize
 
@@ -105,10 +114,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
         run, "doc_id long, row_key long, bits long",
     ).withColumn("row", F.monotonically_increasing_id()))
 
-    by_id = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     classes = materialize(prints.groupBy("bits").agg(
-        F.min("doc_id").alias("least_id"), F.min(by_id).alias("by"),
-        F.min_by("row", by_id).alias("row")))
+        F.min("doc_id").alias("least_id"), F.min(by_id()).alias("by"),
+        F.min_by("row", by_id()).alias("row")))
     joined = connected_components(close_fingerprints(classes.select("bits"), distance))
     rooted = classes.join(joined.withColumnRenamed("id", "bits"), "bits", "left").withColumn(
         "component", F.coalesce("component", "bits"))
