@@ -38,7 +38,9 @@ def training_sample(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> li
     picked = hashed.groupBy("lang", F.pmod("h", F.lit(per_language)).alias("slot")).agg(
         F.min("h").alias("h"))
     at = F.pmod("h", F.greatest(F.length("text") - SAMPLED_CHARS, F.lit(1))).cast("int") + 1
-    rows = (hashed.where(has_letters(F.col("text"))).join(picked.select("lang", "h"), ["lang", "h"])
+    # ``picked`` has at most ``per_language`` rows for each output of the network.
+    rows = (hashed.join(F.broadcast(picked.select("lang", "h")), ["lang", "h"])
+            .where(has_letters(F.col("text")))
             .select("lang", "h", F.substr("text", at, F.lit(SAMPLED_CHARS)).alias("text"))
             .groupBy("lang", "h").agg(F.min("text").alias("text")).collect())
     return [(r.lang, r.text.encode().lower()) for r in sorted(rows, key=lambda r: (r.lang, r.h))]

@@ -10,12 +10,14 @@ packing of each island moves on to the next one.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,9 +38,17 @@ END_ID = 0
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
+# The split rule of byte-level vocabularies, for chunks of Latin letters.
+LATIN = re.compile(r"[\n -~\u00A1-\u024F]*")
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 class TokenIds(dict):
-    """Token ids of text chunks, as little-endian 32-bit numbers."""
+    """Token ids of text chunks, as little-endian 32-bit numbers.
+
+    If the vocabulary also lies beside ``path`` as a ``.tiktoken`` rank file,
+    chunks of Latin letters are encoded with it: the same ids in less time.
+    """
 
     _of: dict[str, "TokenIds"] = {}
 
@@ -46,6 +56,24 @@ class TokenIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.ranked = None
+        ranks = os.path.splitext(path)[0] + ".tiktoken"
+        if os.path.exists(ranks):
+            with open(ranks, "rb") as lines:
+                pairs = [line.split() for line in lines]
+            self.ranked = tiktoken.Encoding(
+                os.path.basename(ranks), pat_str=SPLIT, special_tokens={},
+                mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+
+    def __missing__(self, chunk: str) -> bytes:
+        if self.ranked and LATIN.fullmatch(chunk):
+            ids = self.ranked.encode_ordinary(chunk)
+        else:
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        found = np.array(ids, "<u4").tobytes()
+        if len(chunk) < 64:
+            self[chunk] = found
+        return found
 
     @classmethod
     def of(cls, path: str) -> "TokenIds":
@@ -57,11 +85,8 @@ class TokenIds(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > MOST_CHUNKS:
             self.clear()
-        cut = [[t] if OTHER_SPACE.search(t) else CHUNK.findall(t) for t in texts]
-        new = list({c for chunks in cut for c in chunks if c not in self})
-        for chunk, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(got.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in cut]
+        return [b"".join(map(self.__getitem__, [t] if OTHER_SPACE.search(t) else CHUNK.findall(t)))
+                for t in texts]
 
 
 def cut_lengths(n: int, capacity: int) -> list[int]:
