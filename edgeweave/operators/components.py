@@ -37,5 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(least.withColumnRenamed("m", "v").union(met).distinct())
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
         if state == before or not state[0]:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
+            roots = edges.select("v", F.col("v").alias("component")).distinct()
+            return edges.union(roots).toDF("id", "component")
         before = state

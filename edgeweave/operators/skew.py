@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 SALT = "salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float, limit: int = 10_000,
+def hot_keys(df: DataFrame, key: str, share: float,
              rows: int | None = None) -> list:
     """Values of ``key`` carried by more than ``share`` of the rows of ``df``
-    (at most ``min(limit, 1 / share)`` values, the heaviest first).
+    (at most ``1 / share`` values, the heaviest first).
     ``rows`` is the row count of ``df`` when already known."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     rows = df.count() if rows is None else rows
     threshold = max(1, int(share * rows))
     top = (counts.where(F.col("n") > threshold).orderBy(F.desc("n"))
-           .limit(min(limit, int(1 / share) + 1)).collect())
+           .collect())
     return [r[key] for r in top]
 
 

@@ -1,7 +1,7 @@
 """Incremental jobs that can be rerun or resumed without double counting.
 
 Both jobs write their data first and a small commit record last.  Readers
-only trust data named by a commit record, so a run that stops before its
+only trust data named by a commit record whose write has finished, so a run that stops before its
 record is simply invisible, and its work is redone by the next run.  Plain
 Parquet folders are enough; no table format is needed.
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeweave.functions.ids import OK
-from edgeweave.plans.iterate import list_subfolders, path_exists
+from edgeweave.plans.iterate import finished_subfolders
 from edgeweave.sources.edges import validate_edge_lines
 
 
@@ -33,9 +33,11 @@ def _p(base: str, *parts: str) -> str:
 
 def loaded_files(spark: SparkSession, table: str) -> DataFrame | None:
     """``(file_name, run)`` of every committed run of an edge table."""
-    if not path_exists(spark, _p(table, "loaded")):
+    base = _p(table, "loaded")
+    runs = finished_subfolders(spark, base)
+    if not runs:
         return None
-    return spark.read.parquet(_p(table, "loaded"))
+    return spark.read.option("basePath", base).parquet(*[_p(base, run) for run in runs])
 
 
 def ingest_edge_files(lines: DataFrame, table: str, files: list | None = None) -> str:
@@ -48,7 +50,7 @@ def ingest_edge_files(lines: DataFrame, table: str, files: list | None = None) -
     ``<table>/loaded/run=<id>`` last.  Returns the run id.
     """
     spark = lines.sparkSession
-    run = uuid.uuid4().hex[:16]
+    run = f"r{uuid.uuid4().hex[:16]}"
     todo = lines.select("file_name").distinct()
     if files is not None:
         todo = todo.where(F.col("file_name").isin(list(files)))
@@ -68,6 +70,19 @@ def ingest_edge_files(lines: DataFrame, table: str, files: list | None = None) -
     return run
 
 
+def write_validated(lines: DataFrame, out: str) -> DataFrame:
+    """Validate raw lines and write accepted edges to ``<out>/edges`` and
+    rejected lines with file, line number, text and reason to
+    ``<out>/quarantine``.  Returns ``line_id, status, src, dst`` of every line."""
+    checked = validate_edge_lines(lines)
+    ok = F.col("status") == OK
+    checked.where(ok).select("line_id", "src", "dst").write.parquet(_p(out, "edges"))
+    (checked.where(~ok).select("line_id", "file_name", "line_no", "line",
+                               F.col("status").alias("reason"))
+     .write.parquet(_p(out, "quarantine")))
+    return checked.select("line_id", "status", "src", "dst")
+
+
 def _committed(spark: SparkSession, table: str, part: str) -> DataFrame:
     done = loaded_files(spark, table)
     data = spark.read.parquet(_p(table, part))
@@ -92,7 +107,7 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _versions(spark: SparkSession, store: str) -> list:
-    return sorted(int(n.split("=", 1)[1]) for n in list_subfolders(spark, _p(store, "merged"))
+    return sorted(int(n.split("=", 1)[1]) for n in finished_subfolders(spark, _p(store, "merged"))
                   if n.startswith("v="))
 
 
@@ -107,7 +122,8 @@ def current_counts(spark: SparkSession, store: str) -> DataFrame | None:
 def merged_batches(spark: SparkSession, store: str) -> DataFrame | None:
     if not _versions(spark, store):
         return None
-    return spark.read.parquet(_p(store, "merged")).select("load_batch")
+    return spark.read.parquet(*[_p(store, "merged", f"v={v}") for v in _versions(spark, store)]
+                              ).select("load_batch")
 
 
 def merge_batches(edges: DataFrame, store: str, batches: list) -> int:

@@ -50,6 +50,21 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` ran to its end.
+
+    Spark leaves ``_SUCCESS`` as the last step of a write, so a folder that a
+    stopped run has begun does not count.
+    """
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` whose write has finished."""
+    base = path.rstrip("/")
+    return [name for name in list_subfolders(spark, base) if finished(spark, f"{base}/{name}")]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -60,11 +75,12 @@ ROWS_PER_BUCKET = 1_000_000
 
 def bucket_count(spark: SparkSession, rows: int) -> int:
     """Buckets for a stored table of ``rows`` rows: about ``ROWS_PER_BUCKET``
-    rows each, at least the cluster's parallelism and at most the shuffle
-    partition count.  Bucketed sides are never coalesced by adaptive
+    rows each, at least the cluster's parallelism and at most the number of
+    buckets that Spark allows.  Bucketed sides are never coalesced by adaptive
     execution, so they are sized here instead."""
     wanted = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_BUCKET))
-    return max(1, min(shuffle_partitions(spark), wanted))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return max(1, min(most, wanted))
 
 
 def bucketed_table(df: DataFrame, by: list, name: str, buckets: int | None = None,
@@ -95,11 +111,11 @@ def append_to_table(df: DataFrame, table: str) -> None:
 
 # Largest row count of a per-round side that is replicated to every task; the
 # count is known exactly (vertex count, observed frontier size), so the
-# broadcast size is proven, and larger sides use a shuffled hash join.
+# broadcast size is proven, and larger sides are joined after a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
 def join_side(df: DataFrame, rows: int) -> DataFrame:
     """Broadcast ``df`` when its known row count is at most ``BROADCAST_ROWS``,
-    else hash-join it after a shuffle (no sort of the stored side)."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df.hint("shuffle_hash")
+    else leave it to a sort-merge join, which can spill."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df.hint("merge")

@@ -19,7 +19,7 @@ from edgeweave.operators.edges import max_filter
 from edgeweave.plans import kmeans as km
 from edgeweave.plans import pagerank as pr
 from edgeweave.plans import traversal as tr
-from edgeweave.plans.iterate import list_subfolders, materialize, path_exists
+from edgeweave.plans.iterate import finished, finished_subfolders, materialize
 from edgeweave.sources.counts import read_centroids, read_count_files
 from edgeweave.sources.edges import parse_edge_lines
 
@@ -165,13 +165,14 @@ def _round_dir(out: str, i: int) -> str:
 
 
 def _write_round(spark, out: str, i: int, centroids, sse: int | None) -> None:
-    """Round ``i``'s centroids as ``value,name`` lines, and its SSE."""
-    rows = spark.createDataFrame([(int(v), c) for c, v, *_ in centroids],
-                                 "centroid bigint, cluster string")
-    sinks.write_delimited(rows, _round_dir(out, i), single_file=True)
+    """Round ``i``'s SSE and then, which commits the round, its centroids as
+    ``value,name`` lines."""
     if sse is not None:
         sinks.write_summary(spark.createDataFrame([(int(sse),)], "sse bigint"),
                             _sub(out, f"sse/{i}"))
+    rows = spark.createDataFrame([(int(v), c) for c, v, *_ in centroids],
+                                 "centroid bigint, cluster string")
+    sinks.write_delimited(rows, _round_dir(out, i), single_file=True)
 
 
 def kmeans_job(lines: DataFrame, out: str, k: int = 4, seed: int = 42,
@@ -197,13 +198,13 @@ def kmeans_job(lines: DataFrame, out: str, k: int = 4, seed: int = 42,
 
 
 def last_stored_round(spark, out: str) -> int | None:
-    rounds = [int(n) for n in list_subfolders(spark, _sub(out, "centroids")) if n.isdigit()]
+    rounds = [int(n) for n in finished_subfolders(spark, _sub(out, "centroids")) if n.isdigit()]
     return max(rounds) if rounds else None
 
 
 def _stored_sse(spark, out: str, i: int) -> int | None:
     path = _sub(out, f"sse/{i}")
-    if i < 1 or not path_exists(spark, path):
+    if i < 1 or not finished(spark, path):
         return None
     return int(_read_text_rows(spark, path, "sse bigint").first()["sse"])
 
@@ -239,7 +240,7 @@ def _stored_round_rows(spark, out: str, i: int, counts: DataFrame, col: str) ->
     stored centroids with the sizes of the assignment that produced them."""
     stored = km.collect_centroids(read_centroids(spark, _round_dir(out, i)))
     sizes = {}
-    if i >= 1 and path_exists(spark, _round_dir(out, i - 1)):
+    if i >= 1 and finished(spark, _round_dir(out, i - 1)):
         previous = km.collect_centroids(read_centroids(spark, _round_dir(out, i - 1)))
         stats, _ = km.round_stats(km.histogram(counts, col), previous)
         sizes = {name: size for name, _, size, _ in stats}

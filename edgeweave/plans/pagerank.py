@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
 from edgeweave.operators.skew import SALT, fan_out, salt_rows
-from edgeweave.plans.iterate import bucket_count, bucketed_table, join_side, list_subfolders
+from edgeweave.plans.iterate import bucket_count, bucketed_table, finished_subfolders, join_side
 from edgeweave.session import scratch_dir
 
 
@@ -206,7 +206,7 @@ def _committed_path(store: str, i: int) -> str:
 def last_stored_round(spark, store: str) -> int | None:
     """The last round whose ranks were stored and committed, if any."""
     done = [int(name.split("=", 1)[1]) for name in
-            list_subfolders(spark, f"{store.rstrip('/')}/committed") if name.startswith("round=")]
+            finished_subfolders(spark, f"{store.rstrip('/')}/committed") if name.startswith("round=")]
     return max(done) if done else None
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeweave.operators import quality as qa
+from edgeweave.plans import ingest
+from edgeweave.session import scratch_dir
 from edgeweave.sources import edges as se
 from edgeweave.sources import tables as tb
 
@@ -61,9 +63,10 @@ FROM t
 
 
 def edge_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and typed ids of every raw line."""
-    return (se.validate_edge_lines(tb.edge_lines(spark, tables_dir))
-            .select("line_id", "status", "src", "dst"))
+    """Status and typed ids of every raw line; accepted edges and rejected
+    lines are also written, to ``edges`` and ``quarantine`` in a new folder."""
+    return ingest.write_validated(tb.edge_lines(spark, tables_dir),
+                                  scratch_dir(spark, "edge_line_validation"))
 
 
 EDGE_LINE_VALIDATION_SQL = f"SELECT line_id, status, src, dst FROM ({VALIDATED_LINES_SQL})"

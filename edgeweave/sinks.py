@@ -17,6 +17,11 @@ def _one_file(df: DataFrame, single_file: bool) -> DataFrame:
     return df.repartition(1) if single_file else df
 
 
+def _joined(df: DataFrame, sep: str):
+    """All columns as text joined by ``sep``; a null is an empty field."""
+    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", sort_by: list | None = None,
                     single_file: bool = False, mode: str = "overwrite") -> None:
     """Key/value text lines joined by ``sep``; with ``sort_by`` each file is
@@ -24,7 +29,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", sort_by: list | No
     df = _one_file(df, single_file)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    lines = df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value"))
+    lines = df.select(_joined(df, sep).alias("value"))
     lines.write.mode(mode).text(path)
 
 
@@ -43,7 +48,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 def write_summary(df: DataFrame, path: str, label: str | None = None, mode: str = "overwrite") -> None:
     """A one-row result as one text line, bare (``v1,v2``) or labelled
     (``label v1,v2``)."""
-    text = F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns])
+    text = _joined(df, ",")
     if label:
         text = F.concat(F.lit(f"{label} "), text)
     df.select(text.alias("value")).repartition(1).write.mode(mode).text(path)

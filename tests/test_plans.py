@@ -59,4 +59,4 @@ def test_hot_keys_are_bounded_and_salting_spreads_them(spark):
     assert salted.join(fan_out(ranks, "src", hot, 4), ["src", SALT]).count() == 301
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert 1 <= bucket_count(spark, 10) <= parts
-    assert bucket_count(spark, 10**12) == parts
+    assert bucket_count(spark, 50 * 10**6) == 50 > parts
