@@ -143,7 +143,7 @@ def _window_filter(windows: DataFrame) -> np.ndarray:
             [pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["bits"])
 
     out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in windows.select("window").mapInArrow(run, "bits binary").toLocalIterator():
+    for row in windows.select("window").coalesce(8).mapInArrow(run, "bits binary").toLocalIterator():
         out |= np.frombuffer(row.bits, np.uint8)
     return out
 
