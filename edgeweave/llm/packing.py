@@ -14,6 +14,7 @@ import base64
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,30 +31,25 @@ WORLD = 4096
 """Pieces that are packed together, on average."""
 
 ISLANDS, EPOCHS, GENERATIONS = 2, 2, 12
-MOST_CHUNKS = 300_000
 END_ID = 0
 
-# A text is cut before blanks and line ends, where no token of a byte-level
-# vocabulary can go on.  Next to other white space it can: such texts stay whole.
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
-
-# The split rule of byte-level vocabularies, for chunks of Latin letters.
-LATIN = re.compile(r"[\n -~\u00A1-\u024F]*")
+# The split rule of byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts that both encoders split alike: Latin, Cyrillic, Chinese, Japanese and
+# Korean letters, common punctuation and the white space of ASCII.
+PLAIN = re.compile("[\t\n\r -~\u00A1-\u024F\u0400-\u0481\u048A-\u052F\u2010-\u2027\u2030-\u205E\u20AC"
+                   "\u3001-\u3003\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]*")
+
 
-class TokenIds(dict):
-    """Token ids of text chunks, as little-endian 32-bit numbers.
+class TokenIds:
+    """Token ids of texts, as little-endian 32-bit numbers.
 
     If the vocabulary also lies beside ``path`` as a ``.tiktoken`` rank file,
-    chunks of Latin letters are encoded with it: the same ids in less time.
+    texts of common letters are encoded with it: the same ids in less time.
     """
 
-    _of: dict[str, "TokenIds"] = {}
-
     def __init__(self, path: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.ranked = None
@@ -65,28 +61,18 @@ class TokenIds(dict):
                 os.path.basename(ranks), pat_str=SPLIT, special_tokens={},
                 mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def __missing__(self, chunk: str) -> bytes:
-        if self.ranked and LATIN.fullmatch(chunk):
-            ids = self.ranked.encode_ordinary(chunk)
+    def encode(self, text: str) -> bytes:
+        if self.ranked and PLAIN.fullmatch(text):
+            ids = self.ranked.encode_ordinary(text)
         else:
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
-        if len(chunk) < 64:
-            self[chunk] = found
-        return found
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
-    @classmethod
-    def of(cls, path: str) -> "TokenIds":
-        """One instance for each worker process and file."""
-        if path not in cls._of:
-            cls._of[path] = cls(path)
-        return cls._of[path]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self) > MOST_CHUNKS:
-            self.clear()
-        return [b"".join(map(self.__getitem__, [t] if OTHER_SPACE.search(t) else CHUNK.findall(t)))
-                for t in texts]
+@lru_cache(maxsize=4)
+def token_ids(path: str) -> TokenIds:
+    """One encoder for each worker process and file."""
+    return TokenIds(path)
 
 
 def cut_lengths(n: int, capacity: int) -> list[int]:
@@ -102,8 +88,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, piece, start, length, crc = [], [], [], [], []
-        for i, ids in enumerate(TokenIds.of(tokenizer).encode(batch.column("text").to_pylist())):
-            ids += END_ID.to_bytes(4, "little")
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            ids = token_ids(tokenizer).encode(text) + END_ID.to_bytes(4, "little")
             at = 0
             for k, n in enumerate(cut_lengths(len(ids) // 4, capacity)):
                 row.append(i)

@@ -187,6 +187,16 @@ def test_packed_pieces_give_back_the_documents(documents, odd):
     assert packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_both_encoders_give_the_same_ids():
+    both = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    letters = [c for c in map(chr, range(0xD800)) if packing.PLAIN.fullmatch(c)]
+    rng = np.random.default_rng(5)
+    for _ in range(3000):
+        text = "".join(rng.choice(letters if rng.random() < 0.3 else list(" \n\t'st1,Ab"), 20))
+        ids = both.tokenizer.encode(text, add_special_tokens=False).ids
+        assert both.encode(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_scores_count_tokens_and_learn_from_the_text(documents, odd):
     docs = documents.select("doc_id", "text")
     counts = Counter(w for r in docs.collect() for w in [*(r.text or "").encode().lower().split(), b"\n"])
