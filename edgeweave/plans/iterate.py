@@ -10,6 +10,7 @@ checkpoint, which would not survive the loss of an executor).
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def is_empty(df: DataFrame) -> bool:
-    """True when ``df`` has no row (reads at most one row)."""
-    return df.isEmpty()
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,6 +46,12 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate results that the calling job made itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ``path`` ran to its end.
 
@@ -65,10 +67,6 @@ def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in list_subfolders(spark, base) if finished(spark, f"{base}/{name}")]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 # Rows a bucket of a stored loop-invariant table should hold (tens of MB).
 ROWS_PER_BUCKET = 1_000_000
 
@@ -83,30 +81,54 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return max(1, min(most, wanted))
 
 
-def bucketed_table(df: DataFrame, by: list, name: str, buckets: int | None = None,
-                   partition_by: list | None = None) -> str:
-    """Store ``df`` as an external table bucketed by ``by`` in the shared
-    folder and return the table name.
+@dataclass(frozen=True)
+class StoredTable:
+    """A bucketed table in the shared folder, listed in the catalog only while
+    the job that made it needs its bucketing."""
+
+    spark: SparkSession
+    name: str
+    path: str
+
+    def rows(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def append(self, df: DataFrame) -> None:
+        """Append rows, keeping the bucketing."""
+        df.write.mode("append").insertInto(self.name)
+
+    def unlist(self) -> DataFrame:
+        """Take the table out of the catalog and return its rows, which stay stored."""
+        schema = self.rows().schema
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def delete(self) -> None:
+        """Remove the table and its rows."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        remove_folder(self.spark, self.path)
+
+
+def bucketed_table(df: DataFrame, by: list, name: str, buckets: int,
+                   partition_by: list | None = None, sort_by: list | None = None) -> StoredTable:
+    """Store ``df`` as an external table bucketed by ``by`` in the shared folder.
 
     Loop-invariant inputs of iterative jobs (edge weights, edges, the visited
     set) are stored this way once: a join on the bucket columns then reads
     the stored side without shuffling it, and only the small per-round side
-    moves.  One file per bucket keeps scans simple.
+    moves.  One file per bucket keeps scans simple; with ``sort_by`` its rows
+    are sorted, so that a filter on those columns skips most pages.
     """
     spark = df.sparkSession
-    buckets = buckets or shuffle_partitions(spark)
     table = f"edgeweave_{name}_{uuid.uuid4().hex[:12]}"
     path = scratch_dir(spark, table)
     writer = df.repartition(buckets, *by).write.bucketBy(buckets, *by).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)
-    return table
-
-
-def append_to_table(df: DataFrame, table: str) -> None:
-    """Append rows to a stored (bucketed) table, keeping its bucketing."""
-    df.write.mode("append").insertInto(table)
+    return StoredTable(spark, table, path)
 
 
 # Largest row count of a per-round side that is replicated to every task; the

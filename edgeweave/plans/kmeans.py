@@ -16,13 +16,17 @@ Distinct counts are few (at most about sqrt(2 * rows) values for follower
 counts), so each round is one small aggregation over the stored histogram
 whose result -- at most k rows -- is the only thing collected to the
 driver.  The assignment is a chain of comparisons with the sorted
-centroids, a JVM-side expression without a join.
+centroids, a JVM-side expression without a join; large centroid sets use a
+binary search over Arrow batches instead.  Any number of centroids works; the
+driver holds about a hundred bytes per centroid and round.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +34,6 @@ from edgeweave.functions.hashing import coin_flip
 from edgeweave.operators.degrees import follower_counts
 from edgeweave.plans.iterate import materialize
 
-# Most centroids a start set may hold; larger sets would not be collected.
-MAX_CENTROIDS = 10_000
-
 
 class NoCentroidError(ValueError):
     """Raised when seeding picks no starting centroid."""
@@ -76,30 +77,36 @@ def merge_named(centroids) -> list:
     return sorted(((name, value) for value, name in best.items()), key=lambda t: t[1])
 
 
-# Above this many centroids the assignment uses literal arrays instead of a
+# Above this many centroids the assignment is a binary search instead of a
 # chain of comparisons, keeping the expression small.
 CHAIN_LIMIT = 32
 
 
+def _search(x: Column, merged: list, what: str) -> Column:
+    """``nearest`` for many centroids: ``x`` belongs to the centroid after the
+    last midpoint (rounded down) below it."""
+    values = np.array([v for _, v in merged], dtype="int64")
+    midpoints = np.array([(lo + hi) // 2 for (_, lo), (_, hi) in zip(merged, merged[1:])],
+                         dtype="int64")
+    picks, kind = {"index": (np.arange(len(merged)), "int"),
+                   "value": (values, "bigint"),
+                   "name": (np.array([c for c, _ in merged], dtype=object), "string")}[what]
+
+    @F.pandas_udf(kind)
+    def pick(batch: pd.Series) -> pd.Series:
+        return pd.Series(picks[np.searchsorted(midpoints, batch.to_numpy(), side="left")])
+
+    return pick(x)
+
+
 def nearest(x: Column, merged: list, what: str) -> Column:
     """Nearest centroid's index, value or name for ``x`` (ties to the smaller value).
 
     With centroids sorted ``c_1 < ... < c_j``, ``x`` belongs to ``c_i`` when
-    ``x - c_i <= c_(i+1) - x`` and it does not belong to an earlier one.  For
-    many centroids the index is the number of neighbouring pairs that ``x``
-    has passed, counted over literal arrays.
+    ``x - c_i <= c_(i+1) - x`` and it does not belong to an earlier one.
     """
     if len(merged) > CHAIN_LIMIT:
-        lows = F.array(*[F.lit(v).cast("bigint") for _, v in merged[:-1]])
-        highs = F.array(*[F.lit(v).cast("bigint") for _, v in merged[1:]])
-        passed = F.filter(F.arrays_zip(lows.alias("lo"), highs.alias("hi")),
-                          lambda p: x - p["lo"] > p["hi"] - x)
-        index = F.size(passed)
-        if what == "index":
-            return index
-        values = (F.array(*[F.lit(v).cast("bigint") for _, v in merged]) if what == "value"
-                  else F.array(*[F.lit(c) for c, _ in merged]))
-        return F.element_at(values, index + 1)
+        return _search(x, merged, what)
     pick = {"index": lambda i: F.lit(i),
             "value": lambda i: F.lit(merged[i][1]).cast("bigint"),
             "name": lambda i: F.lit(merged[i][0])}[what]
@@ -152,8 +159,6 @@ def kmeans_histogram(hist: DataFrame, start, max_iter: int = 10, prev_sse: int =
     current = merge_named(start)
     if not current:
         raise NoCentroidError("no starting centroid")
-    if len(current) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
     result = KMeansResult(centroids=[(c, v, None) for c, v in current])
     result.trace = [(first_round - 1, c, v, None, None) for c, v in current]
     for i in range(first_round, first_round + max_iter):
@@ -193,11 +198,8 @@ def trace_rows(spark, trace) -> DataFrame:
 
 
 def collect_centroids(df: DataFrame) -> list:
-    """``(cluster, centroid)`` rows of a stored set, bounded by ``MAX_CENTROIDS``."""
-    rows = df.select("cluster", "centroid").limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
-    return [(r["cluster"], int(r["centroid"])) for r in rows]
+    """``[(cluster, centroid)]`` of a stored set."""
+    return [(r["cluster"], int(r["centroid"])) for r in df.select("cluster", "centroid").collect()]
 
 
 def cluster_users(edges: DataFrame, k: int = 4, max_iter: int = 10, seed: int = 42) -> DataFrame:

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
 from edgeweave.operators.skew import SALT, fan_out, salt_rows
-from edgeweave.plans.iterate import bucket_count, bucketed_table, finished_subfolders, join_side
+from edgeweave.plans.iterate import (
+    StoredTable,
+    bucket_count,
+    bucketed_table,
+    finished_subfolders,
+    join_side,
+    remove_folder,
+)
 from edgeweave.session import scratch_dir
 
 
@@ -44,6 +51,12 @@ class RankGraph:
     n: int
     hot: list = field(default_factory=list)  # salted sources
     salts: int = 1
+    stored: list[StoredTable] = field(default_factory=list)  # the tables behind both
+
+    def delete(self) -> None:
+        """Remove the stored tables once no result reads them."""
+        for table in self.stored:
+            table.delete()
 
 
 @dataclass
@@ -73,20 +86,20 @@ def prepare(edges: DataFrame, dummy_id: int | None = None) -> RankGraph:
     buckets = bucket_count(spark, rows)
     # Followers of very many accounts are spread over several buckets.
     hot = [r["src"] for r in out.where(F.col("k") > HOT_SHARE / buckets * rows)
-           .orderBy(F.desc("k")).limit(2 * buckets).collect()]
-    weights = spark.table(bucketed_table(
+           .orderBy(F.desc("k")).collect()]
+    weights = bucketed_table(
         salt_rows(pairs.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")),
                   "src", hot, buckets, "dst"),
-        ["src", SALT], "rank_weights", buckets))
+        ["src", SALT], "rank_weights", buckets)
     counted = Observation("rank_vertices")
-    vtable = spark.table(bucketed_table(
+    vtable = bucketed_table(
         vertices.join(out.withColumnRenamed("src", "id"), "id", "left")
         .select("id", F.col("out").isNull().alias("dangling"))
-        .observe(counted, F.count(F.lit(1)).alias("n")), ["id"], "rank_vertices", buckets))
+        .observe(counted, F.count(F.lit(1)).alias("n")), ["id"], "rank_vertices", buckets)
     n = int(counted.get["n"])
     out.unpersist()
     pairs.unpersist()
-    return RankGraph(weights, vtable, n, hot, buckets)
+    return RankGraph(weights.rows(), vtable.rows(), n, hot, buckets, [weights, vtable])
 
 
 def _stats(ranks: DataFrame) -> tuple[float, float]:
@@ -154,23 +167,33 @@ def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int, round_path, firs
     return PageRankResult(ranks.select("id", "rank"), trace)
 
 
-def _scratch_rounds(spark, name: str):
-    base = scratch_dir(spark, name)
-    return lambda i: f"{base}/round={i}"
+def _run_scratch(graph: RankGraph, rounds: int, tolerance: float | None = None) -> PageRankResult:
+    """Rounds from equal ranks that keep only the last round's ranks stored."""
+    spark = graph.vertices.sparkSession
+    base = scratch_dir(spark, "pagerank")
+
+    def path(i: int) -> str:
+        return f"{base}/round={i}"
+
+    def drop_previous(i: int, total: float) -> None:
+        if i > 1:
+            remove_folder(spark, path(i - 1))
+
+    result = run_rounds(graph, initial_ranks(graph), rounds, path, on_round=drop_previous,
+                        tolerance=tolerance)
+    if result.trace:
+        graph.delete()
+    return result
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, dummy_id: int | None = None) -> PageRankResult:
     """Ranks after exactly ``iterations`` undamped rounds, and the per-round totals."""
-    graph = prepare(edges, dummy_id)
-    return run_rounds(graph, initial_ranks(graph), iterations,
-                      _scratch_rounds(edges.sparkSession, "pagerank"))
+    return _run_scratch(prepare(edges, dummy_id), iterations)
 
 
 def pagerank_until(edges: DataFrame, tolerance: float = 0.05, max_iterations: int = 10) -> PageRankResult:
     """Undamped PageRank stopped once the L1 change of a round is below ``tolerance``."""
-    graph = prepare(edges)
-    return run_rounds(graph, initial_ranks(graph), max_iterations,
-                      _scratch_rounds(edges.sparkSession, "pagerank"), tolerance=tolerance)
+    return _run_scratch(prepare(edges), max_iterations, tolerance)
 
 
 def top_ranked(ranks: DataFrame, n: int = 100, dummy_id: int | None = None) -> DataFrame:
@@ -232,6 +255,7 @@ def pagerank_resumable(edges: DataFrame, store: str, iterations: int = 10,
     result = run_rounds(graph, ranks, max(0, end - last), lambda i: _round_path(store, i),
                         first_round=last + 1,
                         on_round=lambda i, total: _commit(spark, store, i, total))
+    graph.delete()
     final = last_stored_round(spark, store)
     return PageRankResult(spark.read.parquet(_round_path(store, final)).select("id", "rank"),
                           result.trace)

@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from edgeweave.operators.degrees import non_null_edges
 from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
 from edgeweave.plans.iterate import (
-    append_to_table,
+    StoredTable,
     bucket_count,
     bucketed_table,
-    is_empty,
     join_side,
 )
 
@@ -37,79 +36,91 @@ from edgeweave.plans.iterate import (
 # fair share of the edges.
 HOT_SHARE = 0.5
 
+# A frontier of at most this many rows is also pushed to the edge scan as a
+# filter, so that a round reads only the pages that hold its accounts.
+PRUNE_ROWS = 1_000
+
 
 @dataclass
 class SearchGraph:
-    edges: DataFrame   # distinct (src, dst, salt), stored bucketed by (src, salt)
-    hot: list          # salted accounts
+    edges: StoredTable  # distinct (src, dst, salt), bucketed by (src, salt), sorted by src
+    rows: int
+    hot: list           # salted accounts
     buckets: int
 
 
 def prepare(edges: DataFrame) -> SearchGraph:
     """Store the distinct edges bucketed by ``src`` (hot accounts salted)."""
-    spark = edges.sparkSession
     # Held only while the stored edge table is built from it.
     distinct = non_null_edges(edges).distinct().persist()
     rows = distinct.count()
-    buckets = bucket_count(spark, rows)
+    buckets = bucket_count(edges.sparkSession, rows)
     hot = hot_keys(distinct, "src", HOT_SHARE / buckets, rows=rows)
-    stored = spark.table(bucketed_table(salt_rows(distinct, "src", hot, buckets, "dst"),
-                                        ["src", SALT], "bfs_edges", buckets))
+    stored = bucketed_table(salt_rows(distinct, "src", hot, buckets, "dst"),
+                            ["src", SALT], "bfs_edges", buckets, sort_by=["src"])
     distinct.unpersist()
-    return SearchGraph(stored, hot, buckets)
+    return SearchGraph(stored, rows, hot, buckets)
 
 
-def search(edges: DataFrame, sources: DataFrame, max_rounds: int | None = None,
-           graph: SearchGraph | None = None) -> DataFrame:
+def search(graph: SearchGraph, sources: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Textbook BFS from every run's sources: ``(run_id, id, dist)``.
 
     ``sources`` has ``run_id`` and ``id``; repeated sources count once, and a
-    source is at distance 0 even if it appears in no edge.  ``graph`` reuses
-    edges already stored by ``prepare``.
+    source is at distance 0 even if it appears in no edge.
 
     The distinct edges are stored bucketed by ``src`` and the visited set
     bucketed by ``(run_id, id)`` and partitioned by ``dist``.  A round reads
     its frontier as one ``dist`` partition, appends what it newly reaches
     (counting it on the way with an observation, so the round is one job)
     and shuffles only the frontier and what it reaches: neither the edges
-    nor the visited set move.
+    nor the visited set move.  A small frontier reads only its own accounts'
+    part of the edges.
     """
-    spark = edges.sparkSession
-    graph = graph or prepare(edges)
-    e, hot, buckets = graph.edges, graph.hot, graph.buckets
+    hot, buckets = graph.hot, graph.buckets
     seed = sources.select("run_id", "id").distinct().withColumn("dist", F.lit(0))
     visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", buckets, partition_by=["dist"])
-    frontier_rows = spark.table(visited).count()
+    frontier_rows = visited.rows().count()
     d = 0
     while max_rounds is None or d < max_rounds:
-        frontier = fan_out(spark.table(visited).where(F.col("dist") == d)
-                           .select("run_id", F.col("id").alias("src")), "src", hot, buckets)
+        accounts = (visited.rows().where(F.col("dist") == d)
+                    .select("run_id", F.col("id").alias("src")))
+        e = graph.edges.rows()
+        if frontier_rows <= PRUNE_ROWS:
+            e = e.where(F.col("src").isin([r["src"] for r in accounts.collect()]))
+        frontier = fan_out(accounts, "src", hot, buckets)
         fanned_rows = frontier_rows * (buckets if hot else 1)
         reached = (e.join(join_side(frontier, fanned_rows), ["src", SALT])
                    .select("run_id", F.col("dst").alias("id")).distinct())
         found = Observation(f"bfs_round_{d + 1}")
-        new = (reached.join(spark.table(visited), ["run_id", "id"], "left_anti")
+        new = (reached.join(visited.rows(), ["run_id", "id"], "left_anti")
                .withColumn("dist", F.lit(d + 1))
                .observe(found, F.count(F.lit(1)).alias("n")))
-        append_to_table(new, visited)
+        visited.append(new)
         frontier_rows = found.get["n"]
         if frontier_rows == 0:
             break
         d += 1
-    return spark.table(visited)
+    return visited.unlist()
 
 
 def tracked_only(distances: DataFrame, edges: DataFrame) -> DataFrame:
-    """Default mode: sources plus reached accounts that follow someone."""
-    followers = non_null_edges(edges).select(F.col("src").alias("id")).distinct()
+    """Default mode: sources plus reached accounts that follow someone.
+
+    ``edges`` are the stored ones: an account's rows lie together, so only
+    about one row per account is shuffled."""
+    followers = edges.select(F.col("src").alias("id")).distinct()
     reached = distances.where(F.col("dist") > 0).join(followers, "id", "left_semi")
     return distances.where(F.col("dist") == 0).unionByName(reached.select(distances.columns))
 
 
 def bfs_distances(edges: DataFrame, sources: DataFrame, include_sinks: bool = False) -> DataFrame:
     """``(run_id, id, dist)`` for every run in ``sources`` (``run_id``, ``id``)."""
-    dist = search(edges, sources)
-    return dist if include_sinks else tracked_only(dist, edges)
+    graph = prepare(edges)
+    dist = search(graph, sources)
+    if include_sinks:
+        graph.edges.delete()
+        return dist
+    return tracked_only(dist, graph.edges.unlist())
 
 
 def single_run_sources(spark, ids) -> DataFrame:
@@ -124,14 +135,14 @@ def estimate_diameter(edges: DataFrame, sources: DataFrame) -> DataFrame:
     A lower bound on the diameter.  It is -1 when the edge table has no
     usable row, and 0 when no source of the run follows anyone.
     """
-    full = search(edges, sources)
-    default = tracked_only(full, edges)
+    graph = prepare(edges)
+    full = search(graph, sources)
+    default = tracked_only(full, graph.edges.unlist())
     per_mode = (full.groupBy("run_id").agg(F.max("dist").alias("diameter"))
                 .withColumn("include_sinks", F.lit(True))
                 .unionByName(default.groupBy("run_id").agg(F.max("dist").alias("diameter"))
                              .withColumn("include_sinks", F.lit(False))))
-    has_edges = not is_empty(non_null_edges(edges))
-    diameter = F.col("diameter") if has_edges else F.lit(-1)
+    diameter = F.col("diameter") if graph.rows else F.lit(-1)
     return per_mode.select("run_id", "include_sinks", diameter.cast("int").alias("diameter"))
 
 
@@ -152,11 +163,12 @@ def double_sweep(edges: DataFrame, sources: DataFrame) -> DataFrame:
     runs whose first sweep reaches only its sources keep ``first_sweep`` 0.
     """
     graph = prepare(edges)
-    first = search(edges, sources, graph=graph)
+    first = search(graph, sources)
     best = first.groupBy("run_id").agg(F.max("dist").alias("first_sweep"))
     far = (first.join(best, "run_id").where(F.col("dist") == F.col("first_sweep"))
            .groupBy("run_id", "first_sweep").agg(F.min("id").alias("farthest")))
-    second = search(edges, far.select("run_id", F.col("farthest").alias("id")), graph=graph)
+    second = search(graph, far.select("run_id", F.col("farthest").alias("id")))
+    graph.edges.delete()
     reach = second.groupBy("run_id").agg(F.max("dist").alias("second_sweep"))
     return far.join(reach, "run_id").select(
         F.col("run_id").cast("int"), F.col("first_sweep").cast("int"), "farthest",

@@ -52,6 +52,7 @@ def degrees_stream(edges: DataFrame, sink: str, checkpoint: str, paths_sink: str
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
+        df = df.persist()   # read up to three times, computed (and its state saved) once
         if paths_sink is not None:
             old = read_keyed(spark, sink, ["id"], ["in_degree", "out_degree"], before=batch_id,
                              only=df)
@@ -71,6 +72,7 @@ def degrees_stream(edges: DataFrame, sink: str, checkpoint: str, paths_sink: str
             write_batch(spark.createDataFrame([(total + int(added),)], "paths bigint"),
                         paths_sink, batch_id)
         write_batch(df, sink, batch_id)
+        df.unpersist()
 
     writer = deg.writeStream.outputMode("update").foreachBatch(on_batch)
     return run_to_end(writer, checkpoint)

@@ -60,3 +60,31 @@ def test_hot_keys_are_bounded_and_salting_spreads_them(spark):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert 1 <= bucket_count(spark, 10) <= parts
     assert bucket_count(spark, 50 * 10**6) == 50 > parts
+
+
+def test_iterative_jobs_leave_no_table_in_the_catalog(spark):
+    from edgeweave.plans import pagerank as pr, traversal as tr
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 1), (4, 5)], "src long, dst long")
+    ranks = pr.pagerank(edges, 3).ranks
+    found = tr.bfs_distances(edges, tr.single_run_sources(spark, [1]))
+    with_sinks = tr.bfs_distances(edges, tr.single_run_sources(spark, [1]), include_sinks=True)
+    sweep = tr.double_sweep(edges, tr.single_run_sources(spark, [1]))
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("edgeweave_")]
+    assert ranks.count() == 5
+    assert {(r["id"], r["dist"]) for r in found.collect()} == {(1, 0), (2, 1), (3, 2), (4, 3)}
+    assert with_sinks.where("id = 5 AND dist = 4").count() == 1
+    assert sweep.first()["diameter"] == 4
+
+
+def test_small_frontiers_are_pushed_to_sorted_edges(spark, monkeypatch):
+    from edgeweave.plans import traversal as tr
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(0, i) for i in range(5, 9)],
+                                  "src long, dst long")
+    sources = tr.single_run_sources(spark, [0, 77])
+
+    def distances():
+        return sorted(map(tuple, tr.bfs_distances(edges, sources, include_sinks=True).collect()))
+
+    pruned = distances()
+    monkeypatch.setattr(tr, "PRUNE_ROWS", 0)
+    assert pruned == distances()

@@ -335,3 +335,18 @@ def test_assignment_matches_brute_force(spark, k):
     assert sse == sum((min(merged, key=lambda c: (abs(c[1] - v), c[1]))[1] - v) ** 2 for v in values)
     assert {name: (size, total) for name, _, size, total in stats} == {
         n: (len(vs), sum(vs)) for n, vs in by_name.items()}
+
+
+@pytest.mark.parametrize("k", [33, 12_000])
+def test_kmeans_takes_any_number_of_centroids(spark, k):
+    start = [(f"c{i}", 3 * i) for i in range(k)]
+    points = spark.range(-5, 3 * k + 5).withColumnRenamed("id", "x")
+    got = {r["x"]: (r["cluster"], r["centroid"]) for r in km.assign(points, "x", start).collect()}
+    for x, (name, value) in got.items():
+        nearest = min(max((x + 1) // 3, 0), k - 1)   # no ties at a spacing of three
+        assert (name, value) == (f"c{nearest}", 3 * nearest)
+    tied = km.assign(spark.createDataFrame([(1,), (-3,)], "x long"), "x",
+                     [(f"t{i}", 2 * i) for i in range(-k, k)])
+    assert sorted(r["centroid"] for r in tied.collect()) == [-4, 0]
+    result = km.kmeans(points, "x", initial=start, max_iter=1)
+    assert len(result.centroids) == k and sum(s for *_, s in result.centroids) == 3 * k + 10
