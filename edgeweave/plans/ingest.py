@@ -1,7 +1,7 @@
 """Incremental jobs that can be rerun or resumed without double counting.
 
-Both jobs write their data first and a small commit record last.  Readers
-only trust data named by a commit record whose write has finished, so a run that stops before its
+Both jobs write their data first and a small commit record last.  Readers only
+trust data named by a finished commit record, so a run that stops before its
 record is simply invisible, and its work is redone by the next run.  Plain
 Parquet folders are enough; no table format is needed.
 
@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeweave.functions.ids import OK
-from edgeweave.plans.iterate import finished_subfolders
+from edgeweave.plans.iterate import (
+    create_marker,
+    finished_subfolders,
+    list_files,
+    list_subfolders,
+)
 from edgeweave.sources.edges import validate_edge_lines
 
 
@@ -105,80 +110,109 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Follower-count upsert
 # ---------------------------------------------------------------------------
+#
+# The stored table is a snapshot plus the changes of the batches merged since:
+#
+#   changes/run=<id>/load_batch=<b>  rows that batch b adds to each account
+#   merged/<b>.<id>                  marker: batch b is merged, from that run
+#   snapshot/v=<n>                   counts with many batches folded in
+#   folded/v=<n>                     the batches folded into snapshot n
+#
+# Merging a batch thus costs what the batch changes, not a rewrite of the table.
+
+# Merged batches kept as separate changes before they are folded into a new
+# snapshot: about a month of six-hour batches.
+FOLD_AFTER = 120
+
 
 def _versions(spark: SparkSession, store: str) -> list:
-    return sorted(int(n.split("=", 1)[1]) for n in finished_subfolders(spark, _p(store, "merged"))
+    return sorted(int(n.split("=", 1)[1]) for n in finished_subfolders(spark, _p(store, "folded"))
                   if n.startswith("v="))
 
 
-def current_counts(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored table of the last committed merge, if any."""
-    versions = _versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(_p(store, "snapshot", f"v={versions[-1]}"))
+def _folded_batches(spark: SparkSession, store: str) -> set:
+    paths = [_p(store, "folded", f"v={v}") for v in _versions(spark, store)]
+    # One value per six-hour landing batch: bounded by time, not by data size.
+    return {r["load_batch"] for r in spark.read.parquet(*paths).collect()} if paths else set()
 
 
-def merged_batches(spark: SparkSession, store: str) -> DataFrame | None:
-    if not _versions(spark, store):
-        return None
-    return spark.read.parquet(*[_p(store, "merged", f"v={v}") for v in _versions(spark, store)]
-                              ).select("load_batch")
+def _merged_runs(spark: SparkSession, store: str) -> dict:
+    """The run that holds the changes of each merged batch."""
+    names = (name.split(".", 1) for name in list_files(spark, _p(store, "merged")))
+    return {int(batch): run for batch, run in names}
 
 
-def merge_batches(edges: DataFrame, store: str, batches: list) -> int:
-    """Merge the given landing batches into the stored counts as one new version.
+def merged_batches(spark: SparkSession, store: str) -> list:
+    """Landing batches merged so far, in ascending order."""
+    return sorted(_merged_runs(spark, store))
 
-    Existing accounts get the batches' rows naming them added and
-    ``last_batch`` raised; new accounts are inserted.  Returns the version.
-    """
-    spark = edges.sparkSession
+
+def current_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The stored table: ``(user_id, followers, last_batch)``."""
+    folded = _folded_batches(spark, store)
+    recent = [_p(store, "changes", f"run={run}", f"load_batch={batch}")
+              for batch, run in _merged_runs(spark, store).items() if batch not in folded]
     versions = _versions(spark, store)
-    version = (versions[-1] + 1) if versions else 1
-    inc = (edges.where(F.col("load_batch").isin(batches) & F.col("dst").isNotNull())
-           .groupBy(F.col("dst").alias("user_id"))
-           .agg(F.count(F.lit(1)).alias("added"), F.max("load_batch").alias("batch")))
-    old = current_counts(spark, store)
-    if old is None:
-        new = inc.select("user_id", F.col("added").alias("followers"),
-                         F.col("batch").alias("last_batch"))
+    if versions:
+        counts = spark.read.parquet(_p(store, "snapshot", f"v={versions[-1]}"))
     else:
-        new = old.join(inc, "user_id", "full_outer").select(
-            "user_id",
-            (F.coalesce(F.col("followers"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0)))
-            .alias("followers"),
-            F.greatest(F.col("last_batch"), F.col("batch")).alias("last_batch"))
-    new.write.mode("overwrite").parquet(_p(store, "snapshot", f"v={version}"))
-    (spark.createDataFrame([(int(b),) for b in batches], "load_batch int")
-     .repartition(1).write.mode("overwrite").parquet(_p(store, "merged", f"v={version}")))
-    return version
-
-
-def upsert_follower_counts(edges: DataFrame, store: str, batches_per_merge: int | None = 1,
+        counts = spark.createDataFrame([], "user_id bigint, followers bigint, last_batch int")
+    if not recent:
+        return counts
+    changes = (spark.read.option("basePath", _p(store, "changes"))
+               .schema("user_id bigint, followers bigint, run string, load_batch int")
+               .parquet(*recent)
+               .select("user_id", "followers", F.col("load_batch").alias("last_batch")))
+    return (counts.unionByName(changes).groupBy("user_id")
+            .agg(F.sum("followers").alias("followers"), F.max("last_batch").alias("last_batch")))
+
+
+def store_changes(edges: DataFrame, store: str) -> tuple[str, list]:
+    """Store what every batch not merged yet adds to each account, in one pass
+    over the edges.  Returns the run's id and its batches in ascending order."""
+    spark = edges.sparkSession
+    run = uuid.uuid4().hex[:16]
+    path = _p(store, "changes", f"run={run}")
+    done = merged_batches(spark, store)
+    new = edges.where(~F.col("load_batch").isin(done)) if done else edges
+    # Rebalancing gives each batch few files and splits large batches.
+    (new.where(F.col("dst").isNotNull())
+     .groupBy("load_batch", F.col("dst").alias("user_id"))
+     .agg(F.count(F.lit(1)).alias("followers"))
+     .hint("rebalance", "load_batch")
+     .write.partitionBy("load_batch").parquet(path))
+    return run, sorted(int(n.split("=", 1)[1]) for n in list_subfolders(spark, path)
+                       if n.startswith("load_batch="))
+
+
+def merge_batch(spark: SparkSession, store: str, run: str, batch: int) -> None:
+    """Merge one batch: from now on its stored changes count."""
+    create_marker(spark, _p(store, "merged", f"{batch}.{run}"))
+
+
+def fold_changes(spark: SparkSession, store: str) -> None:
+    """Write the current counts as a new snapshot that replaces the merged changes."""
+    version = max(_versions(spark, store), default=0) + 1
+    batches = sorted(set(merged_batches(spark, store)) - _folded_batches(spark, store))
+    (current_counts(spark, store).write.mode("overwrite")
+     .parquet(_p(store, "snapshot", f"v={version}")))
+    (spark.createDataFrame([(b,) for b in batches], "load_batch int")
+     .coalesce(1).write.mode("overwrite").parquet(_p(store, "folded", f"v={version}")))
+
+
+def upsert_follower_counts(edges: DataFrame, store: str,
                            max_merges: int | None = None) -> DataFrame:
-    """Merge every landing batch not merged before, in ascending order.
+    """Merge every landing batch not merged before, one by one in ascending order.
 
-    ``batches_per_merge`` batches go into each merge (``None``: all pending
-    batches in one merge, as a catch-up run does; the result is the same
-    because counts add up and ``last_batch`` is a maximum).  ``max_merges``
-    stops the run early (the rest is merged by the next run).  Rerunning
-    merges nothing twice.  Returns the stored table.
+    Accounts that a batch names get its rows added and ``last_batch`` raised;
+    new accounts are inserted.  ``max_merges`` stops the run early; the next
+    run goes on after the last merged batch, and a rerun merges nothing twice.
+    One run at a time may write to a store.  Returns the stored table.
     """
     spark = edges.sparkSession
-    present = edges.select("load_batch").distinct()
-    done = merged_batches(spark, store)
-    if done is not None:
-        present = present.join(done, "load_batch", "left_anti")
-    # One value per six-hour landing batch: bounded by time, not by data size.
-    pending = sorted(r["load_batch"] for r in present.collect())
-    step = len(pending) if batches_per_merge is None else batches_per_merge
-    merges = 0
-    for i in range(0, len(pending), max(step, 1)):
-        if max_merges is not None and merges >= max_merges:
-            break
-        merge_batches(edges, store, pending[i:i + step])
-        merges += 1
-    table = current_counts(spark, store)
-    if table is None:
-        return spark.createDataFrame([], "user_id bigint, followers bigint, last_batch int")
-    return table
+    run, pending = store_changes(edges, store)
+    for batch in pending[:max_merges]:
+        merge_batch(spark, store, run, batch)
+    if len(merged_batches(spark, store)) - len(_folded_batches(spark, store)) > FOLD_AFTER:
+        fold_changes(spark, store)
+    return current_counts(spark, store)

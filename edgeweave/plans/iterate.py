@@ -46,6 +46,20 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty if it is absent)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``: it is either there or not, never half written."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, False).close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder of intermediate results that the calling job made itself."""
     fs, jpath = _fs(spark, path)

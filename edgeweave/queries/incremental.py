@@ -12,10 +12,6 @@ from edgeweave.session import scratch_dir
 from edgeweave.sources import tables as tb
 from edgeweave.operators import degrees as deg
 
-# Landing batches folded into one merge when catching up: one week of
-# six-hour batches.
-BATCHES_PER_MERGE = 28
-
 
 def edge_ingest_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Load every raw edge file not loaded before into the typed edge table."""
@@ -33,8 +29,7 @@ def follower_counts_upsert_job(spark: SparkSession, tables_dir: str,
                                store: str | None = None) -> DataFrame:
     """Merge every unmerged landing batch into the stored follower counts."""
     store = store or scratch_dir(spark, "follower_counts_upsert_job")
-    return ingest.upsert_follower_counts(tb.follow_edges(spark, tables_dir), store,
-                                         batches_per_merge=BATCHES_PER_MERGE)
+    return ingest.upsert_follower_counts(tb.follow_edges(spark, tables_dir), store)
 
 
 FOLLOWER_COUNTS_UPSERT_JOB_SQL = """

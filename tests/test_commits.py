@@ -29,10 +29,12 @@ def odd(data_dir):
 
 def test_upsert_after_a_stop_while_committing(spark, odd, tmp_path):
     edges, store = tb.follow_edges(spark, odd), str(tmp_path)
-    ingest.upsert_follower_counts(edges, store, 200, max_merges=1)
-    ingest.merge_batches(edges, store, [243])
-    os.remove(os.path.join(store, "merged", "v=2", "_SUCCESS"))
-    found = ingest.upsert_follower_counts(edges, store, 200)
+    ingest.upsert_follower_counts(edges, store, max_merges=50)
+    run, pending = ingest.store_changes(edges, store)   # stopped after one more batch
+    ingest.merge_batch(spark, store, run, pending[0])
+    ingest.fold_changes(spark, store)                   # stopped before its last step
+    os.remove(os.path.join(store, "folded", "v=1", "_SUCCESS"))
+    found = ingest.upsert_follower_counts(edges, store)
     expected = rows(degrees.follower_counts(edges))
     assert rows(found.select("user_id", "followers")) == expected
 

@@ -49,16 +49,19 @@ def test_edge_ingest_runs_and_reruns(spark, data_dir, folder):
     assert ingest.read_quarantine(spark, table).count() == rejected
 
 
-def test_upsert_batch_by_batch_resume_and_rerun(spark, data_dir, folder):
+@pytest.mark.parametrize("fold_after", [3, 100])
+def test_upsert_batch_by_batch_resume_and_rerun(spark, data_dir, folder, monkeypatch, fold_after):
     edges = tb.follow_edges(spark, os.path.join(data_dir, "sf0.001")).where(F.col("load_batch") < 12)
     store = os.path.join(folder, "counts")
-    ingest.upsert_follower_counts(edges, store, batches_per_merge=1, max_merges=5)  # stops early
-    ingest.upsert_follower_counts(edges, store, batches_per_merge=1)                # resumes
-    table = ingest.upsert_follower_counts(edges, store, batches_per_merge=1)        # rerun
+    ingest.upsert_follower_counts(edges, store, max_merges=5)   # stops early
+    assert ingest.merged_batches(spark, store) == [0, 1, 2, 3, 4]
+    monkeypatch.setattr(ingest, "FOLD_AFTER", fold_after)
+    ingest.upsert_follower_counts(edges, store)                 # resumes
+    table = ingest.upsert_follower_counts(edges, store)         # rerun
     expected = (edges.where(F.col("dst").isNotNull()).groupBy(F.col("dst").alias("user_id"))
                 .agg(F.count(F.lit(1)).alias("followers"), F.max("load_batch").alias("last_batch")))
     assert rows(table) == rows(expected)
-    other = ingest.upsert_follower_counts(edges, os.path.join(folder, "catchup"), batches_per_merge=None)
+    other = ingest.upsert_follower_counts(edges, os.path.join(folder, "catchup"))
     assert rows(other) == rows(expected)
 
 
