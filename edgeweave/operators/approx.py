@@ -121,20 +121,40 @@ def sampled_triangle_count(edges: DataFrame, p: float = 0.5, seed: int = 7) -> D
     ``p`` (all its rows in both directions together, by a seeded hash);
     walks over three distinct accounts survive with probability p^3 and are
     scaled back.  Walks that use self-follows need no wedge join and are
-    counted exactly.  Returns ``(closed_walks, triangles, sample_rate)``.
+    counted exactly.
+
+    Returns ``(closed_walks, triangles, sample_rate, std_error)``.  The
+    estimate of ``closed_walks`` is unbiased and within three ``std_error`` of
+    the exact count for at least 8 of 9 seeds (Chebyshev), in practice for
+    nearly all.  The variance is the sum of w^2 (1/p^3 - 1) over triangles of
+    w walks and of v w (1/p - 1) over triangles that share a pair; both sums
+    are estimated from the sample, from each pair's triangles.
     """
     pairs = motifs.undirected_pairs(edges)
     pair_key = F.concat_ws(",", F.col("lo").cast("string"), F.col("hi").cast("string"))
     keep = hash32(pair_key, seed).cast("double") < F.lit(p * float(1 << 32))
-    t = motifs.triangles(pairs.where(keep))
-    p1 = F.col("mxy") * F.col("myz") * F.col("mzx")
-    p2 = F.col("mxz") * F.col("mzy") * F.col("myx")
-    cyc = t.agg(F.coalesce(F.sum(3 * (p1 + p2)), F.lit(0)).alias("c")).first()["c"]
+    cycles = (F.col("mxy") * F.col("myz") * F.col("mzx")
+              + F.col("mxz") * F.col("mzy") * F.col("myx"))
+    sides = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in
+                      (("x", "y"), ("y", "z"), ("x", "z"))])
+    per_pair = (motifs.triangles(pairs.where(keep))
+                .select((3 * cycles).cast("double").alias("w"), F.explode(sides).alias("pair"))
+                .where(F.col("w") > 0)
+                .groupBy("pair").agg(F.sum("w").alias("w"),
+                                     F.sum(F.col("w") * F.col("w")).alias("w2")))
+    # Every triangle appears under its three pairs, so walks are summed threefold.
+    alone = F.col("w2") / (3 * p ** 3) * (1 / p ** 3 - 1)
+    shared = (F.col("w") * F.col("w") - F.col("w2")) / p ** 5 * (1 / p - 1)
+    sampled = per_pair.select((F.col("w") / p ** 3).alias("walks"),
+                              (alone + shared).alias("variance"))
     loops = motifs.self_loops(edges)
-    own = loops.agg(
-        F.coalesce(F.sum(F.col("l") * F.col("l") * F.col("l")), F.lit(0)).alias("l")).first()["l"]
-    mixed = motifs.mutual_with_loop(pairs, loops).agg(
-        F.coalesce(F.sum(3 * F.col("l") * F.col("f") * F.col("r")), F.lit(0)).alias("x")).first()["x"]
-    est = float(cyc) / p ** 3 + float(own) + float(mixed)
-    return edges.sparkSession.createDataFrame(
-        [(est, float(est // 3), float(p))], "closed_walks double, triangles double, sample_rate double")
+    exact = (loops.select((F.col("l") * F.col("l") * F.col("l")).alias("walks"))
+             .unionByName(motifs.mutual_with_loop(pairs, loops)
+                          .select((3 * F.col("l") * F.col("f") * F.col("r")).alias("walks")))
+             .select((3 * F.col("walks")).cast("double").alias("walks"), F.lit(0.0).alias("variance")))
+    total = sampled.unionByName(exact).agg(
+        (F.coalesce(F.sum("walks"), F.lit(0.0)) / 3).alias("closed_walks"),
+        F.sqrt(F.coalesce(F.sum("variance"), F.lit(0.0))).alias("std_error"))
+    triangles = F.floor(F.col("closed_walks") / 3).cast("double").alias("triangles")
+    return total.select("closed_walks", triangles, F.lit(float(p)).alias("sample_rate"),
+                        "std_error")

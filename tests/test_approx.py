@@ -89,8 +89,21 @@ def test_sampled_triangles_are_exact_without_sampling(spark, tables):
     exact = motifs.triangle_count(edges).first()
     full = approx.sampled_triangle_count(edges, p=1.0).first()
     assert full["closed_walks"] == exact["closed_walks"]
+    assert full["triangles"] == exact["triangles"]
+    assert full["std_error"] == 0
     half = aq.approx_triangle_count(spark, tables).first()
-    assert half["sample_rate"] == 0.5 and half["closed_walks"] >= 0
+    assert half["sample_rate"] == 0.5
+    assert abs(half["closed_walks"] - exact["closed_walks"]) <= 3 * half["std_error"]
+
+
+def test_sampled_triangles_stay_within_their_stated_error(spark, data_dir):
+    edges = tb.edges(spark, os.path.join(data_dir, "sf0.01")).persist()
+    exact = motifs.triangle_count(edges).first()["closed_walks"]
+    for seed in (1, 2, 3, 7):
+        found = approx.sampled_triangle_count(edges, seed=seed).first()
+        assert abs(found["closed_walks"] - exact) <= 3 * found["std_error"]
+        assert 0 < found["std_error"] < 0.15 * exact
+    edges.unpersist()
 
 
 def test_early_stopped_ranks_sum_to_one(spark, tables):

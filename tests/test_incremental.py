@@ -1,6 +1,7 @@
 """Reruns, restarts and any split into runs or micro-batches give the same
 result as one batch computation."""
 
+import datetime
 import os
 import tempfile
 
@@ -122,3 +123,22 @@ def test_line_validation_stream_lands_each_line_once(spark, data_dir, folder):
     sc.edge_line_validation_stream(line_stream(spark, src, 1), ok, bad, ckpt)
     got = rows(sc.read_validation(spark, ok, bad))
     assert got == rows(validate_edge_lines(lines).select("line_id", "status", "src", "dst"))
+
+
+def test_distinct_edge_and_daily_streams_over_batches_and_restarts(spark, folder):
+    day = datetime.datetime(2024, 3, 1, 23, 30)
+    later = day + datetime.timedelta(hours=1)
+    schema = "src long, dst long, followed_at timestamp, loaded_at timestamp, load_batch int"
+    batches = [[(1, 2, later, later, 1), (1, 2, None, later, 1), (3, 2, day, later, 1)],
+               [(1, 2, day, day, 2), (None, 4, day, day, 2)],    # a late row of an earlier day
+               [(3, 4, later, later, 3)]]
+    src = os.path.join(folder, "edges")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{src}/part={i}")
+        edges = edge_stream(spark, src, max_files_per_trigger=1)
+        sc.distinct_edges_stream(edges, f"{folder}/pairs", f"{folder}/pairs_progress")
+        sc.daily_new_follows_stream(edges, f"{folder}/days", f"{folder}/days_progress")
+    assert rows(sc.read_distinct_edges(spark, f"{folder}/pairs")) == [
+        (1, 2, 3, day, day), (3, 2, 1, later, day), (3, 4, 1, later, later)]
+    assert rows(sc.read_daily_new_follows(spark, f"{folder}/days")) == [
+        (day.date(), 3, 2), (later.date(), 2, 2)]

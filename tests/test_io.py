@@ -67,3 +67,25 @@ def test_single_file_csv(spark):
     assert len(parts) == 1
     back = spark.read.schema("src long, dst long").csv(os.path.join(folder, "one"))
     assert rows(back) == rows(df)
+
+
+def test_jobs_write_the_files_they_promise(spark, tmp_path):
+    from edgeweave.plans import jobs
+    ring = spark.createDataFrame([(i, (i + 1) % 120) for i in range(120)] + [(2, 0), (5, 0)],
+                                 "src long, dst long")
+
+    def text(*parts):
+        files = sorted(tmp_path.joinpath(*parts).glob("part-*"))
+        return len(files), [line for f in files for line in f.read_text().splitlines()]
+
+    jobs.pagerank_follows_job(ring, str(tmp_path / "ranks"), iterations=2)
+    files, top = text("ranks", "top")
+    found = [(-float(rank), int(i)) for i, rank in (line.split(",") for line in top)]
+    assert files == 1 and len(found) == 100 and found == sorted(found)
+    jobs.triangle_count_shuffle_job(ring, str(tmp_path / "walks"))
+    assert text("walks", "summary")[1] == ["closed_walks,triangles 3,1"]
+    files, walks = text("walks", "walks")
+    assert files == 1 and sorted(walks) == ["0,1,2", "1,2,0", "2,0,1"]
+    sources = spark.createDataFrame([(4, 0), (9, 7)], "run_id int, id long")
+    jobs.bfs_distances_job(ring.where("src < 3"), sources, str(tmp_path / "bfs"))
+    assert {p.name for p in (tmp_path / "bfs").glob("run_id=*")} == {"run_id=4", "run_id=9"}
