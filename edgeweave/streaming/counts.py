@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 from edgeweave.functions.ids import OK
 from edgeweave.operators.quality import utc_day
 from edgeweave.sources.edges import validate_edge_lines
-from edgeweave.streaming.io import read_batches, read_keyed, run_to_end, write_batch
+from edgeweave.streaming.io import (
+    read_batches,
+    read_keyed,
+    run_to_end,
+    write_batch,
+    write_keyed,
+)
 
 
-def _sink_writer(rows: DataFrame, sink: str, output_mode: str = "update"):
-    return rows.writeStream.outputMode(output_mode).foreachBatch(
-        lambda df, batch_id: write_batch(df, sink, batch_id))
+def _sink_writer(rows: DataFrame, sink: str, keys: list):
+    return rows.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: write_keyed(df, sink, batch_id, keys))
 
 
 def follower_counts_stream(edges: DataFrame, sink: str, checkpoint: str):
     """Running rows per followed account; updated counts go to ``sink``."""
     counts = (edges.where(F.col("dst").isNotNull())
               .groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("followers")))
-    return run_to_end(_sink_writer(counts, sink), checkpoint)
+    return run_to_end(_sink_writer(counts, sink, ["user_id"]), checkpoint)
 
 
 def read_follower_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -71,7 +77,7 @@ def degrees_stream(edges: DataFrame, sink: str, checkpoint: str, paths_sink: str
                 total = int(last[0]["paths"]) if last else 0
             write_batch(spark.createDataFrame([(total + int(added),)], "paths bigint"),
                         paths_sink, batch_id)
-        write_batch(df, sink, batch_id)
+        write_keyed(df, sink, batch_id, ["id"])
         df.unpersist()
 
     writer = deg.writeStream.outputMode("update").foreachBatch(on_batch)
@@ -98,7 +104,7 @@ def distinct_edges_stream(edges: DataFrame, sink: str, checkpoint: str):
            .agg(F.count(F.lit(1)).alias("rows"),
                 F.min("loaded_at").alias("first_loaded_at"),
                 F.min("followed_at").alias("first_followed_at")))
-    return run_to_end(_sink_writer(agg, sink), checkpoint)
+    return run_to_end(_sink_writer(agg, sink, ["src", "dst"]), checkpoint)
 
 
 def read_distinct_edges(spark: SparkSession, sink: str) -> DataFrame:
@@ -115,7 +121,7 @@ def daily_new_follows_stream(edges: DataFrame, sink: str, checkpoint: str):
     per_pair = (edges.where(F.col("followed_at").isNotNull())
                 .groupBy(utc_day(F.col("followed_at")).alias("day"), F.col("dst"))
                 .agg(F.count(F.lit(1)).alias("follows")))
-    return run_to_end(_sink_writer(per_pair, sink), checkpoint)
+    return run_to_end(_sink_writer(per_pair, sink, ["day", "dst"]), checkpoint)
 
 
 def read_daily_new_follows(spark: SparkSession, sink: str) -> DataFrame:

@@ -15,6 +15,7 @@ from edgeweave.plans import pagerank as pr
 from edgeweave.sources import tables as tb
 from edgeweave.sources.edges import validate_edge_lines
 from edgeweave.streaming import counts as sc
+from edgeweave.streaming import io
 from edgeweave.streaming.io import edge_stream, line_stream
 
 
@@ -97,7 +98,9 @@ def test_kmeans_resume_after_every_round(spark, data_dir, folder):
         assert rows(pj.kmeans_resume(counts, part)) == final, f"stopped after round {r}"
 
 
-def test_streams_survive_restart_and_any_split(spark, data_dir, folder):
+@pytest.mark.parametrize("full_every", [2, 50])
+def test_streams_survive_restart_and_any_split(spark, data_dir, folder, monkeypatch, full_every):
+    monkeypatch.setattr(io, "FULL_EVERY", full_every)
     edges = tb.follow_edges(spark, os.path.join(data_dir, "odd"))
     src = os.path.join(folder, "edges")
     split_table(edges, src, 4)
@@ -125,7 +128,10 @@ def test_line_validation_stream_lands_each_line_once(spark, data_dir, folder):
     assert got == rows(validate_edge_lines(lines).select("line_id", "status", "src", "dst"))
 
 
-def test_distinct_edge_and_daily_streams_over_batches_and_restarts(spark, folder):
+@pytest.mark.parametrize("full_every", [2, 50])
+def test_distinct_edge_and_daily_streams_over_batches_and_restarts(spark, folder, monkeypatch,
+                                                                   full_every):
+    monkeypatch.setattr(io, "FULL_EVERY", full_every)
     day = datetime.datetime(2024, 3, 1, 23, 30)
     later = day + datetime.timedelta(hours=1)
     schema = "src long, dst long, followed_at timestamp, loaded_at timestamp, load_batch int"
