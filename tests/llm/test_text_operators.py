@@ -214,6 +214,33 @@ def test_scores_count_tokens_and_learn_from_the_text(documents, odd):
     assert context_mixing.score(docs, docs.limit(0)).where("n_known > 0").count() == 0
 
 
+def test_context_counts_are_exact_for_any_number_of_contexts(spark):
+    """Random letters make more contexts than a table of a million places could tell apart."""
+    rng = np.random.default_rng(6)
+    texts = [bytes(rng.integers(97, 123, 50_000, np.uint8)).decode() for _ in range(24)]
+    contexts = context_mixing.context_table(spark.createDataFrame([(t,) for t in texts], "text string"))
+    found = {}
+    for r in contexts.collect():
+        grams, counts = context_mixing.unpacked(r.grams), np.frombuffer(r.counts, np.int64)
+        found |= zip(grams.tolist(), counts.tolist())
+    expected = Counter()
+    for t in texts:
+        data = b"\n" * 5 + t.encode() + b"\n"
+        expected.update(int.from_bytes(data[i:i + 6]) for i in range(len(data) - 5))
+    assert len(expected) > 1 << 20 and found == expected
+
+
+def test_bits_are_counted_after_their_context():
+    data = b"\n\n\n\n\nabcabdabcabc"
+    grams, counts = np.unique(context_mixing.runs([data]), return_counts=True)
+    for order in (1, 2, 5):
+        seen = context_mixing.followed(grams, counts, order)
+        for gram, own in zip(grams.tolist(), seen.T):
+            text = gram.to_bytes(6)
+            after = [data[i] for i in range(5, len(data)) if data[i - order:i] == text[5 - order:5]]
+            assert own.tolist() == [sum(b >> 8 - k == text[5] >> 8 - k for b in after) for k in range(9)]
+
+
 def test_main_text_of_a_page(spark):
     words = "The river rose in spring. People moved their boats. Nobody was surprised by the water."
     labeller = main_text.train(words.split(". ") + ["Another plain sentence with several words."], 600)
