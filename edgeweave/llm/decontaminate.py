@@ -122,7 +122,10 @@ def _windows(df: DataFrame, keys: list[str], kinds: str, width: int, wanted=None
             slots += [values[k:k + width].view(np.int64) for k in some]
             if wanted is None:
                 count += [len(some)] * len(some)
-                whole += [xxhash.xxh64_intdigest(codes.tobytes()) >> 1] * len(some)
+                first: dict[int, int] = {}
+                equal = [first.setdefault(v, len(first)) for v in values.tolist()]
+                whole += [xxhash.xxh64_intdigest(codes.tobytes() + np.array(equal).tobytes()) >> 1
+                          ] * len(some)
         hashes = np.concatenate(hashes).view(np.int64) if hashes else np.zeros(0, np.int64)
         more = {"count": pa.array(count, pa.int32()), "template": pa.array(whole, pa.int64())}
         return table(batch.take(pa.array(row, pa.int64())), keys, window=hashes,
@@ -155,8 +158,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``.  Returns ``doc_id``, ``item_id``, ``coverage`` (share of the
     item's windows found in consistent runs, at least the given one) and
-    ``row_key``; benchmark texts with one template count as the item with the
-    smallest id.  Null and empty texts match nothing, nor do benchmark texts
+    ``row_key``; benchmark texts with one template, in which the same slots are
+    equal, count as the item with the smallest id.  Null and empty texts match nothing, nor do benchmark texts
     with fewer than ``width`` words or with slots only: they fit anywhere.
     """
     spark = docs.sparkSession
