@@ -5,6 +5,9 @@ placeholders, other words are lower-cased and lose their punctuation.  Windows
 of a few template words are hashed and joined with those of the benchmark.  A
 run of matches counts only if its slots are filled consistently: one value of
 the question always stands for one value in the document.
+
+The capital at the start of a sentence does not tell a name from another word,
+so windows with such a word are hashed in both forms.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeweave.llm.rows import (
@@ -75,8 +78,9 @@ class Words(dict):
 _words = Words()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Template codes and slot values (0 for plain words) of a text's words."""
+def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template codes of a text's words, the same with capitalised words at the
+    start of a sentence as names, and the value of each word."""
     global _words
     if len(_words) > MOST_WORDS:
         _words = Words()
@@ -86,8 +90,7 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate(([True], rows[:-1, 3] > 0))[:len(rows)]
     codes = np.where(first, rows[:, 1], rows[:, 0])
     some = codes > 0
-    codes, values = codes[some], rows[some, 2]
-    return codes, np.where(codes <= 3, values, 0)
+    return codes[some], rows[some, 0], rows[some, 2]
 
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
@@ -101,36 +104,44 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     return np.where(plain, out, 0)
 
 
-WINDOWS = "window long, at int, slots array<long>"
+WINDOWS = "window long, at int, slots array<long>, named boolean"
 
 
 def _windows(df: DataFrame, keys: list[str], kinds: str, width: int, wanted=None) -> DataFrame:
-    """One row for each window (of those that ``wanted`` may hold)."""
+    """One row for each window (of those that ``wanted`` may hold), and one more,
+    ``named``, if it has another form with a sentence's first word as a name."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, hashes, at, slots, count, whole = [], [], [], [], [], []
+        row, hashes, at, slots, named, count, whole = [], [], [], [], [], [], []
         for i, text in enumerate(batch.column("text").to_pylist()):
-            codes, values = template(text)
-            found = window_hashes(codes, width)
-            use = found > 0
-            if wanted is not None:
-                low = (found % FILTER_BITS).astype(np.int64)
-                use &= (wanted.value[low >> 3] >> (low & 7) & 1).astype(bool)
-            some = np.flatnonzero(use)
-            row += [i] * len(some)
-            hashes.append(found[some])
-            at += some.tolist()
-            slots += [values[k:k + width].view(np.int64) for k in some]
+            plain, names, values = template(text)
+            found, other = window_hashes(plain, width), window_hashes(names, width)
             if wanted is None:
-                count += [len(some)] * len(some)
                 first: dict[int, int] = {}
-                equal = [first.setdefault(v, len(first)) for v in values.tolist()]
-                whole += [xxhash.xxh64_intdigest(codes.tobytes() + np.array(equal).tobytes()) >> 1
-                          ] * len(some)
+                equal = [first.setdefault(v, len(first))
+                         for v in np.where(names <= 3, values, 0).tolist()]
+                same = xxhash.xxh64_intdigest(plain.tobytes() + np.array(equal).tobytes()) >> 1
+            for codes, own in ((plain, found), (names, np.where(other == found, 0, other))):
+                use = own > 0
+                if wanted is not None:
+                    low = (own % FILTER_BITS).astype(np.int64)
+                    use &= (wanted.value[low >> 3] >> (low & 7) & 1).astype(bool)
+                some = np.flatnonzero(use)
+                if not len(some):
+                    continue
+                row += [i] * len(some)
+                hashes.append(own[some])
+                at += some.tolist()
+                filled = np.where(codes <= 3, values, 0).view(np.int64)
+                slots += [filled[k:k + width] for k in some]
+                named += [codes is names] * len(some)
+                if wanted is None:
+                    count += [np.count_nonzero(found)] * len(some)
+                    whole += [same] * len(some)
         hashes = np.concatenate(hashes).view(np.int64) if hashes else np.zeros(0, np.int64)
         more = {"count": pa.array(count, pa.int32()), "template": pa.array(whole, pa.int64())}
         return table(batch.take(pa.array(row, pa.int64())), keys, window=hashes,
                      at=pa.array(at, pa.int32()), slots=pa.array(slots, pa.list_(pa.int64())),
-                     **(more if wanted is None else {}))
+                     named=pa.array(named, pa.bool_()), **(more if wanted is None else {}))
 
     more = ", count int, template long" if wanted is None else ""
     return map_batches(df, run, f"{kinds}, {WINDOWS}{more}")
@@ -168,9 +179,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     items = materialize(items)
     one_each = items.groupBy("template").agg(F.min("item_id").alias("item_id"))
     items = (items.join(one_each, ["template", "item_id"], "left_semi")
-             .dropDuplicates(["item_id", "at"])
+             .dropDuplicates(["item_id", "at", "named"])
              .select("item_id", "window", "count", F.col("at").alias("item_at"),
-                     F.col("slots").alias("item_slots")))
+                     F.col("slots").alias("item_slots"), F.col("named").alias("item_named")))
 
     wanted = spark.sparkContext.broadcast(_window_filter(items))
     found = _windows(docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text")),
@@ -178,10 +189,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5,
                      width, wanted).join(items, "window")
     pair = ["doc_id", "row_key", "item_id", "count"]
     filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["item_slots"] != 0)
+    plain = ~F.col("named") & ~F.col("item_named")
+
+    def consistent(name: str) -> Column:
+        return F.size(name) == F.size(F.array_distinct(F.col(f"{name}.item_slots")))
+
+    # A run whose slots disagree only through first words as names counts without these.
     runs = (found.groupBy(*pair, (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.collect_set("item_at").alias("ats"),
-                 F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"))
-            .where(F.size("filled") == F.size(F.array_distinct(F.col("filled.item_slots")))))
+            .agg(F.collect_set("item_at").alias("all_ats"),
+                 F.collect_set(F.when(plain, F.col("item_at"))).alias("plain_ats"),
+                 F.array_distinct(F.flatten(F.collect_set(filled))).alias("all_filled"),
+                 F.array_distinct(F.flatten(F.collect_set(F.when(plain, filled)))).alias("plain_filled"))
+            .withColumn("ats", F.when(consistent("all_filled"), F.col("all_ats"))
+                        .when(consistent("plain_filled"), F.col("plain_ats")))
+            .where("ats is not null"))
     return (runs.groupBy(*pair)
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("ats")))).alias("hits"))
             .withColumn("coverage", F.col("hits") / F.col("count"))

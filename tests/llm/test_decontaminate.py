@@ -14,3 +14,10 @@ def test_questions_that_differ_in_which_numbers_are_equal(spark):
     items = ["Tom buys 2 pens and 2 books today", "Tom buys 2 pens and 3 books today",
              "Tom buys 4 pens and 5 books today"]
     assert pairs(spark, items[:2], items) == [(0, 0), (0, 1), (1, 1)]
+
+
+def test_names_at_the_start_of_a_sentence_may_change(spark):
+    item = "Alice has 5 apples. Alice gives 2 apples to Bob. How many apples does Alice have left?"
+    docs = [item.replace("Alice", "Carol"), item.replace("Alice", "Carol", 1), "Task: " + item,
+            item.replace("How many apples does Alice have", "Where did the apples of Alice go")]
+    assert pairs(spark, docs, [item]) == [(0, 0), (1, 0), (2, 0)]
