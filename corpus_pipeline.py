@@ -15,8 +15,12 @@ from edgeweave.session import scratch_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without letters."""
+    """Drop documents whose language cannot be told: null texts and texts without letters.
+
+    Without labels to learn from, all other texts stay too."""
     network = language_id.train(language_id.training_rows(docs))
+    if not network.languages:
+        return docs.where(language_id.has_letters(docs["text"]))
     found = language_id.identify(docs, network)
     return found.where(found["lang_pred"] != language_id.UNKNOWN).select(*docs.columns)
 
