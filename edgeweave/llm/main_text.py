@@ -22,10 +22,12 @@ from edgeweave.llm.page_layouts import layout
 from edgeweave.llm.rows import map_batches, read_table, table, whole_text
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|button|textarea)\b"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|iframe|textarea)\b"
     r".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Elements that are left out with all they hold, if they end.
+SKIPPED = frozenset("noscript template svg select button".split())
 # Elements within a line of text; all others start a new block.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label
 mark q s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -54,6 +56,7 @@ def blocks(html: str) -> list[Block]:
     linked = at = 0
     started = False
     path: tuple[str, ...] = ()
+    endless: set[str] = set()
 
     def end() -> None:
         nonlocal linked, started
@@ -72,7 +75,7 @@ def blocks(html: str) -> list[Block]:
             text.append(piece)
             linked += len(piece) * any(tag == "a" for tag, _ in stack)
 
-    for token in TOKEN.finditer(html):
+    while token := TOKEN.search(html, at):
         add(html[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
@@ -86,7 +89,14 @@ def blocks(html: str) -> list[Block]:
             open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if open_at is not None:
                 del stack[open_at:]
+        elif tag == "head":
+            continue  # It has no text of its own, and its end tag may be left out.
         elif tag not in VOID and not token[4].endswith("/"):
+            if tag in SKIPPED and tag not in endless:
+                if close := re.compile(rf"</{tag}\s*>", re.I).search(html, at):
+                    at = close.end()
+                    continue
+                endless.add(tag)
             if tag in SIBLINGS:
                 for i in range(len(stack) - 1, -1, -1):
                     if stack[i][0] == tag:
