@@ -47,11 +47,13 @@ class TokenIds:
 
     If the vocabulary also lies beside ``path`` as a ``.tiktoken`` rank file,
     texts of common letters are encoded with it: the same ids in less time.
+    It does not know added tokens such as end marks, so texts with one are not.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
         self.ranked = None
         ranks = os.path.splitext(path)[0] + ".tiktoken"
         if os.path.exists(ranks):
@@ -62,7 +64,7 @@ class TokenIds:
                 mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def encode(self, text: str) -> bytes:
-        if self.ranked and PLAIN.fullmatch(text):
+        if self.ranked and PLAIN.fullmatch(text) and not self.added.search(text):
             ids = self.ranked.encode_ordinary(text)
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids

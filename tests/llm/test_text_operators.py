@@ -164,7 +164,6 @@ def test_language_of_held_out_documents(spark, data_dir, odd):
 def test_packed_pieces_give_back_the_documents(documents, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for docs in (documents, odd):
         expected = Counter()
         for r in docs.collect():
@@ -197,6 +196,12 @@ def test_both_encoders_give_the_same_ids():
         assert both.encode(text) == np.array(ids, "<u4").tobytes()
 
 
+def test_added_tokens_have_one_id():
+    ids = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = np.frombuffer(ids.encode("a <|endoftext|> b"), "<u4").tolist()
+    assert len(found) == 4 and found[2] == 50256
+
+
 def test_scores_count_tokens_and_learn_from_the_text(documents, odd):
     docs = documents.select("doc_id", "text")
     counts = Counter(w for r in docs.collect() for w in [*(r.text or "").encode().lower().split(), b"\n"])
