@@ -8,7 +8,7 @@ import importlib
 from edgeweave.session import build_session
 
 QUERY_MODULES = ["counts", "lines", "motifs", "ranking", "traversal", "clustering", "jobs",
-                 "incremental", "streams", "approx"]
+                 "incremental", "streams", "approx", "groups", "accounts"]
 
 
 def find_query(name: str):
