@@ -5,7 +5,9 @@ most two places.  Seen as binary vectors, with a place for every letter and
 each of its repetitions, they are within Hamming distance two.  The places are
 partitioned by letter, and a word signs with its letters outside every choice
 of as many parts as may differ: such words share a signature, so that an
-equi-join finds them all.  An exact comparison follows.
+equi-join finds them all.  As the letter that differs lies in one half of the
+word, the other half joins the signature as it stands, which keeps words apart
+that only have letters in common.  An exact comparison follows.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ DROP_ONE_IN = 97
 HELD_WORDS = 200_000
 """Distinct words that a task counts before it hands them on."""
 
-PARTS = 8
+PARTS = 4
 LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 """From the most frequent one on, so that each part gets letters of every frequency."""
 
@@ -74,10 +76,8 @@ def word_counts(docs: DataFrame, least_length: int = 5, least_count: int = 3) ->
 
 
 def _part_letters(part: int) -> str:
-    """The letters of a part as the inside of a character class.  Other letters
-    than a to z belong to the parts by their code points."""
-    rest = [chr(c) for c in range(0xC0, 0x100) if c % PARTS == part]
-    return LETTERS[part::PARTS] + "".join(rest)
+    """The letters of a part; those other than a to z belong to the parts by code point."""
+    return LETTERS[part::PARTS] + "".join(chr(c) for c in range(0xC0, 0x100) if c % PARTS == part)
 
 
 def signatures(words: DataFrame) -> DataFrame:
@@ -87,18 +87,19 @@ def signatures(words: DataFrame) -> DataFrame:
     0, which leaves out two parts.  A word with role 1 shares one with the word
     with role 2 that lacks one of its letters; these leave out one part.
     """
-    letters = F.array_join(F.array_sort(F.split("word", "")), "")
-    length = F.length("word")
-
-    def sign(role: int, parts: tuple[int, ...], longer: int = 0):
-        left = F.regexp_replace("letters", f"[{''.join(map(_part_letters, parts))}]", "")
-        name = "-".join(map(str, parts))
-        return F.struct(F.lit(role).alias("role"),
-                        F.concat_ws(":", F.lit(name), length + longer, left).alias("signature"))
-
     alone = [(p,) for p in range(PARTS)]
-    signed = [sign(0, pair) for pair in combinations(range(PARTS), 2)]
-    signed += [sign(1, p) for p in alone] + [sign(2, p, longer=1) for p in alone]
+    signed = []
+    for role, choices in ((0, list(combinations(range(PARTS), 2))), (1, alone), (2, alone)):
+        # Lengths as those of the shorter word, whose halves both words are compared by.
+        length = F.length("word") - int(role == 1)
+        half = F.floor(length / 2).cast("int")
+        for parts in choices:
+            name = "-".join(map(str, parts))
+            left = F.translate("letters", "".join(map(_part_letters, parts)), "")
+            for side, kept in (("<", F.left("word", half)), (">", F.right("word", length - half))):
+                signed.append(F.struct(F.lit(role).alias("role"), F.concat_ws(
+                    ":", F.lit(name + side), length, left, kept).alias("signature")))
+    letters = F.array_join(F.array_sort(F.split("word", "")), "")
     return (words.withColumn("letters", letters)
             .select("word", F.explode(F.array(*signed)).alias("s")).select("word", "s.*"))
 
