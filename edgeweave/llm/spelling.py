@@ -81,7 +81,7 @@ def _part_letters(part: int) -> str:
 
 
 def signatures(words: DataFrame) -> DataFrame:
-    """``word``, ``role`` and ``signature``.
+    """``word``, ``role`` and a hash as ``signature``.
 
     Words of one length that differ in one letter share a signature with role
     0, which leaves out two parts.  A word with role 1 shares one with the word
@@ -97,8 +97,8 @@ def signatures(words: DataFrame) -> DataFrame:
             name = "-".join(map(str, parts))
             left = F.translate("letters", "".join(map(_part_letters, parts)), "")
             for side, kept in (("<", F.left("word", half)), (">", F.right("word", length - half))):
-                signed.append(F.struct(F.lit(role).alias("role"), F.concat_ws(
-                    ":", F.lit(name + side), length, left, kept).alias("signature")))
+                signed.append(F.struct(F.lit(role).alias("role"), F.xxhash64(
+                    F.lit(name + side), length, left, kept).alias("signature")))
     letters = F.array_join(F.array_sort(F.split("word", "")), "")
     return (words.withColumn("letters", letters)
             .select("word", F.explode(F.array(*signed)).alias("s")).select("word", "s.*"))
