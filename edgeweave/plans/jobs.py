@@ -245,3 +245,26 @@ def _stored_round_rows(spark, out: str, i: int, counts: DataFrame, col: str) ->
         stats, _ = km.round_stats(km.histogram(counts, col), previous)
         sizes = {name: size for name, _, size, _ in stats}
     return km.centroid_rows(spark, [(c, v, sizes.get(c)) for c, v in stored])
+
+
+def segment_accounts_job(lines: DataFrame, out: str, k: int = 4, seed: int = 42,
+                         max_iter: int = 10) -> DataFrame:
+    """The audience-size segment of every followed account in edge text:
+    ``(user_id, followers, cluster, centroid)``, written to ``<out>/segments``.
+
+    Follower counts and every round's centroids are stored in ``out`` as by
+    ``kmeans_job``.  A run that was stopped at any point and is started again with
+    the same ``out`` and ``k`` goes on after its last finished round.
+    """
+    spark = lines.sparkSession
+    segments = _sub(out, "segments")
+    if not finished(spark, segments):
+        if last_stored_round(spark, out) is None:
+            kmeans_job(lines, out, k=k, seed=seed, max_iter=max_iter)
+        else:
+            kmeans_resume(read_count_files(spark, _sub(out, "counts")), out, max_iter=max_iter)
+        final = km.collect_centroids(read_centroids(spark, _round_dir(out, last_stored_round(spark, out))))
+        counts = read_count_files(spark, _sub(out, "counts"))
+        km.assign(counts, "followers", final).select("user_id", "followers", "cluster", "centroid") \
+            .write.mode("overwrite").parquet(segments)
+    return spark.read.parquet(segments)

@@ -8,15 +8,17 @@ stays inside whole-stage code generation and scales with the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgeweave.functions.ids import (
+    BAD_ID,
     OK,
     edge_line_fields,
     line_status,
     parse_id,
 )
+from edgeweave.plans.iterate import materialize
 
 
 class BadEdgeLineError(ValueError):
@@ -49,17 +51,21 @@ def parse_edge_lines(lines: DataFrame, on_bad_id: str = "fail",
 
     Lines without exactly two fields are skipped.  A line with two fields and
     a bad id is skipped when ``on_bad_id="drop"``; with ``"fail"`` the job
-    raises ``BadEdgeLineError`` when it meets such a line (checked by a
-    bounded ``limit(1)`` probe, never by collecting the input).
+    raises ``BadEdgeLineError`` if there is such a line.  To know that without
+    reading the input twice, ``"fail"`` parses it at once and stores the edges.
     """
     if on_bad_id not in ("fail", "drop"):
         raise ValueError("on_bad_id must be 'fail' or 'drop'")
     checked = validate_edge_lines(lines, line_col)
-    if on_bad_id == "fail":
-        bad = checked.where(F.col("status") == "bad_id").select(line_col).limit(1).collect()
-        if bad:
-            raise BadEdgeLineError(f"edge line with a bad id: {bad[0][0]!r}")
-    return checked.where(F.col("status") == OK).select("src", "dst")
+    status = F.col("status")
+    if on_bad_id == "drop":
+        return checked.where(status == OK).select("src", "dst")
+    seen = Observation()
+    checked = checked.observe(seen, F.min(F.when(status == BAD_ID, F.col(line_col))).alias("bad"))
+    edges = materialize(checked.where(status == OK).select("src", "dst"))
+    if seen.get["bad"] is not None:
+        raise BadEdgeLineError(f"edge line with a bad id: {seen.get['bad']!r}")
+    return edges
 
 
 def read_edges(spark: SparkSession, path: str, on_bad_id: str = "fail") -> DataFrame:

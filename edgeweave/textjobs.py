@@ -2,8 +2,8 @@
 ``python -m edgeweave.textjobs JOB INPUT OUTPUT``.
 
 INPUT is a file, folder or pattern of edge lines and OUTPUT a folder that must
-not exist yet.  ``kmeans`` and ``pagerank`` store every round in OUTPUT; with
-``--resume`` they go on after the last finished round of a stopped run.
+not exist yet.  ``kmeans``, ``segment`` and ``pagerank`` store every round in OUTPUT;
+with ``--resume`` they go on after the last finished round of a stopped run.
 Lines that are no edges are skipped.
 """
 
@@ -19,7 +19,7 @@ from edgeweave.session import build_session
 from edgeweave.sources.counts import read_count_files
 from edgeweave.sources.edges import parse_edge_lines
 
-RESUMABLE = ("kmeans", "pagerank")
+RESUMABLE = ("kmeans", "segment", "pagerank")
 
 
 def _kmeans(lines: DataFrame, out: str, args: argparse.Namespace) -> DataFrame:
@@ -44,6 +44,8 @@ JOBS = {
     "pagerank": lambda lines, out, args: pagerank.pagerank_resumable(
         _edges(lines), out, args.rounds).ranks,
     "kmeans": _kmeans,
+    "segment": lambda lines, out, args: jobs.segment_accounts_job(
+        lines, out, k=args.k, seed=args.seed, max_iter=args.rounds),
 }
 
 
@@ -57,13 +59,13 @@ def arguments(argv: list[str] | None = None) -> argparse.Namespace:
                         help="keep edges between ids below this (filter, two-hop and triangle jobs)")
     parser.add_argument("--sources", type=int, nargs="+", default=[3, 41],
                         help="accounts where the diameter search starts")
-    parser.add_argument("--rounds", type=int, default=10, help="rounds of pagerank and kmeans")
-    parser.add_argument("--k", type=int, default=4, help="clusters of kmeans")
+    parser.add_argument("--rounds", type=int, default=10, help="rounds of pagerank, kmeans and segment")
+    parser.add_argument("--k", type=int, default=4, help="clusters of kmeans and segment")
     parser.add_argument("--seed", type=int, default=42, help="seed of the kmeans start")
     parser.add_argument("--resume", action="store_true", help="continue a stopped run in OUTPUT")
     args = parser.parse_args(argv)
     if args.resume and args.job not in RESUMABLE:
-        parser.error(f"--resume works with {' and '.join(RESUMABLE)}")
+        parser.error(f"--resume works with {', '.join(RESUMABLE)}")
     return args
 
 

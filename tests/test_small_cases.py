@@ -350,3 +350,12 @@ def test_kmeans_takes_any_number_of_centroids(spark, k):
     assert sorted(r["centroid"] for r in tied.collect()) == [-4, 0]
     result = km.kmeans(points, "x", initial=start, max_iter=1)
     assert len(result.centroids) == k and sum(s for *_, s in result.centroids) == 3 * k + 10
+
+
+def test_histograms_by_hand(spark):
+    """Account 1 has one follower row, 4 has two (one follower unknown), 2 has three
+    (one repeated, one its own).  Accounts 1 and 2 follow in two rows, 3 and 5 in one."""
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 2), (3, 1), (2, 4), (None, 4), (5, None)],
+                                  "src long, dst long")
+    assert {tuple(r) for r in degrees.follower_histogram(edges).collect()} == {(1, 1), (2, 1), (3, 1)}
+    assert {tuple(r) for r in degrees.following_histogram(edges).collect()} == {(1, 2), (2, 2)}

@@ -44,3 +44,18 @@ def test_max_filter_and_diameter_take_their_options(spark, edge_file, tmp_path):
     assert stored_lines(spark, tmp_path / "far") == ["3"]   # 5, 4, 2, 1
     with pytest.raises(SystemExit):
         arguments(["diameter", edge_file, "unused", "--resume"])
+
+
+def test_segments_do_not_depend_on_where_a_run_stopped(spark, edge_file, tmp_path):
+    def segments(name, *more):
+        found = run(spark, arguments(["segment", edge_file, str(tmp_path / name), "--k", "2", *more]))
+        return sorted(map(tuple, found.collect()))
+
+    whole = segments("whole")
+    assert [(user, n) for user, n, _, _ in whole] == [(1, 1), (2, 3), (3, 2), (4, 1)]
+    for _, n, _, centroid in whole:
+        assert abs(n - centroid) == min(abs(n - c) for _, _, _, c in whole)
+    run(spark, arguments(["kmeans", edge_file, str(tmp_path / "part"), "--k", "2", "--rounds", "1"]))
+    (tmp_path / "part" / "segments").mkdir()  # as a write that was stopped leaves it
+    assert segments("part", "--resume") == whole
+    assert segments("part", "--resume") == whole
