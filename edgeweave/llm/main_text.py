@@ -23,7 +23,7 @@ from edgeweave.llm.rows import map_batches, read_table, table, whole_text
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|iframe|textarea)\b"
-    r".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>",
     re.S | re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that are left out with all they hold, if they end.
