@@ -89,6 +89,22 @@ def _add_fingerprints(df: DataFrame, keep: list[str], kinds: str) -> DataFrame:
     return map_batches(df, run, f"{kinds}, size long, print long")
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """``size`` and ``print`` of every text with each ``piece`` and its place ``at``."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data = utf8(batch, "text")
+        cut = [[t[i:i + PIECE] for i in range(0, max(1, len(t)), PIECE)] for t in data]
+        n = [len(parts) for parts in cut]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.array([len(t) for t in data], np.int64), n)),
+             pa.array(np.repeat(np.array(fingerprints(data), np.int64), n)),
+             pa.array([at for k in n for at in range(k)], pa.int32()),
+             pa.array([piece for parts in cut for piece in parts], pa.binary())],
+            names=["size", "print", "at", "piece"])
+
+    return map_batches(texts.select("text"), run, "size long, print long, at int, piece binary")
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose normalised texts are identical.
 
@@ -108,10 +124,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("row", F.monotonically_increasing_id()))
 
     same_print = ["size", "print"]
-    pieces = (_add_fingerprints(texts.select("text"), ["text"], "text string")
-              .select(*same_print, F.posexplode(F.expr(
-                  f"transform(sequence(0, length(text) div {PIECE}), "
-                  f"i -> substring(text, i * {PIECE} + 1, {PIECE}))")).alias("at", "piece")))
+    pieces = _pieces(texts)
     differing = (pieces.groupBy(*same_print, "at")
                  .agg(F.min("piece").alias("low"), F.max("piece").alias("high"))
                  .where("low != high").select(*same_print).distinct()
