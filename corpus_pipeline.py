@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeweave.llm import decontaminate, exact_dedup, language_id, packing, simhash
-from edgeweave.llm.rows import read_table
+from edgeweave.llm.rows import free_name, read_table
 from edgeweave.session import scratch_dir
 
 
@@ -21,8 +21,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     network = language_id.train(language_id.training_rows(docs))
     if not network.languages:
         return docs.where(language_id.has_letters(docs["text"]))
-    found = language_id.identify(docs, network)
-    return found.where(found["lang_pred"] != language_id.UNKNOWN).select(*docs.columns)
+    language = free_name(docs, "lang_pred")
+    found = language_id.identify(docs, network, language, free_name(docs, "score"))
+    return found.where(found[language] != language_id.UNKNOWN).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
