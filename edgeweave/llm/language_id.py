@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeweave.llm.rows import crc_fold, map_batches, read_table, table, utf8, whole_text
+from edgeweave.llm.rows import (
+    crc_fold,
+    free_name,
+    map_batches,
+    read_table,
+    table,
+    utf8,
+    whole_text,
+)
 
 WINDOW = 256
 WIDTHS = (2, 4)
@@ -152,33 +160,36 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> ByteNetwork:
     return network
 
 
-def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
+def identify(docs: DataFrame, network: ByteNetwork, prediction: str = "lang_pred",
+             certainty: str = "score") -> DataFrame:
     """Predict the language of every whole text.
 
-    Adds ``lang_pred`` and ``score`` (0 to 1) to the columns of ``docs``.  A
+    Adds ``lang_pred`` and ``score`` (0 to 1), or columns with the given names,
+    to the columns of ``docs``.  A
     text that is null or has no letters gets ``und`` with score 0, as does
     every text if the network knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast((network, network.tables()))
     keep = docs.columns
+    text, letters = free_name(docs, "_text"), free_name(docs, "_letters")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         model, tables = shared.value
-        texts = [t.lower() for t in utf8(batch, "_text")]
+        texts = [t.lower() for t in utf8(batch, text)]
         best = np.zeros(len(texts), np.int64)
         score = np.zeros(len(texts))
         if model.languages and texts:
             found = model.predict(texts, tables)
             best, score = found.argmax(1), found.max(1).astype(float)
-        letters = np.array(batch.column("_letters").to_pylist(), bool) & bool(model.languages)
-        names = [model.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), letters)]
-        return table(batch, keep, lang_pred=pa.array(names, pa.string()),
-                     score=np.where(letters, np.minimum(score, 1), 0))
+        some = np.array(batch.column(letters).to_pylist(), bool) & bool(model.languages)
+        names = [model.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), some)]
+        return table(batch, keep, **{prediction: pa.array(names, pa.string()),
+                                     certainty: np.where(some, np.minimum(score, 1), 0)})
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    text = whole_text()
-    return map_batches(docs.withColumns({"_text": text, "_letters": has_letters(text)}), run,
-                       f"{schema}, lang_pred string, score double")
+    whole = whole_text()
+    return map_batches(docs.withColumns({text: whole, letters: has_letters(whole)}), run,
+                       f"{schema}, `{prediction}` string, `{certainty}` double")
 
 
 def training_rows(docs: DataFrame) -> DataFrame:

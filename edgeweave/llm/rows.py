@@ -60,12 +60,22 @@ def by_id() -> Column:
     return F.coalesce("doc_id", F.lit((1 << 63) - 1))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def named_in(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of ``docs`` with the rows named by ``doc_id`` and ``row_key``."""
-    named = named.select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
-    tagged = docs.withColumn("_row_key", row_key())
-    return tagged.join(named, tagged["_row_key"].eqNullSafe(named["_key"])
-                       & tagged["doc_id"].eqNullSafe(named["_id"]), how)
+    named = named.select("doc_id", "row_key")
+    key = free_name(docs, "_row_key")
+    named = named.toDF(free_name(docs, "_id"), free_name(docs, "_key"))
+    return docs.withColumn(key, row_key()).join(
+        named, F.col(key).eqNullSafe(F.col(named.columns[1]))
+        & F.col("doc_id").eqNullSafe(F.col(named.columns[0])), how)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -75,5 +85,4 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     ``docs`` come back under their names.
     """
     found = named_in(docs, kept, "left_semi")
-    return found.dropDuplicates(["_row_key", "doc_id"]).select(*docs.columns)
-
+    return found.dropDuplicates([free_name(docs, "_row_key"), "doc_id"]).select(*docs.columns)
