@@ -60,7 +60,7 @@ def url_tokens() -> Column:
 
 
 def token_items(labelled: DataFrame, support: float) -> DataFrame:
-    """``token, item, n, total, verdict`` for every token in at least ``support`` of the urls.
+    """``token, item, support, verdict`` for every token in at least ``support`` of the urls.
 
     Tokens that always occur together share an ``item``: mining them one by one
     would list every subset of them.  ``verdict`` is null for tokens that go
@@ -71,11 +71,11 @@ def token_items(labelled: DataFrame, support: float) -> DataFrame:
               .groupBy("token").agg(F.count("*").alias("n"), F.bit_xor("h").alias("h"),
                                     F.bit_xor("g").alias("g"), F.min("verdict").alias("verdict"),
                                     F.max("verdict").alias("other")))
-    frequent = tokens.join(F.broadcast(labelled.agg(F.count("*").alias("total"))),
-                           F.col("n") >= support * F.col("total"))
+    share = F.col("n") / max(1, labelled.count())
     together = Window.partitionBy("n", "h", "g")
-    return frequent.select("token", F.min("token").over(together).alias("item"), "n", "total",
-                           F.when(F.col("verdict") == F.col("other"), F.col("verdict")).alias("verdict"))
+    return tokens.where(share >= support).select(
+        "token", F.min("token").over(together).alias("item"), share.alias("support"),
+        F.when(F.col("verdict") == F.col("other"), F.col("verdict")).alias("verdict"))
 
 
 def mine_rules(labelled: DataFrame, support: float = 0.01,
@@ -91,8 +91,7 @@ def mine_rules(labelled: DataFrame, support: float = 0.01,
     urls = labelled.dropDuplicates(["host", "path"])
     known = materialize(token_items(urls, support))
     sure = known.where("verdict is not null and token = item").select(
-        F.array("item").alias("items"), "verdict", F.lit(1.0).alias("confidence"),
-        (F.col("n") / F.col("total")).alias("support"))
+        F.array("item").alias("items"), "verdict", F.lit(1.0).alias("confidence"), "support")
 
     mixed = known.where("verdict is null and token = item").select("token", "item")
     baskets = (urls.select("host", "path", F.col("verdict").alias("own"),
