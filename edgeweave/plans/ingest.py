@@ -1,9 +1,7 @@
 """Incremental jobs that can be rerun or resumed without double counting.
 
-Both jobs write their data first and a small commit record last.  Readers only
-trust data named by a finished commit record, so a run that stops before its
-record is simply invisible, and its work is redone by the next run.  Plain
-Parquet folders are enough; no table format is needed.
+A run that stops early leaves nothing that readers count, and the next run does
+its work again.  Plain Parquet folders are enough; no table format is needed.
 
 ``ingest_edge_files``  loads raw edge text files into a typed edge table,
                        taking only files not loaded before.
@@ -19,12 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeweave.functions.ids import OK
-from edgeweave.plans.iterate import (
-    create_marker,
-    finished_subfolders,
-    list_files,
-    list_subfolders,
-)
+from edgeweave.plans.iterate import finished_subfolders, list_subfolders
 from edgeweave.sources.edges import validate_edge_lines
 
 
@@ -76,16 +69,19 @@ def ingest_edge_files(lines: DataFrame, table: str, files: list | None = None) -
 
 
 def write_validated(lines: DataFrame, out: str) -> DataFrame:
-    """Validate raw lines and write accepted edges to ``<out>/edges`` and
-    rejected lines with file, line number, text and reason to
-    ``<out>/quarantine``.  Returns ``line_id, status, src, dst`` of every line."""
-    checked = validate_edge_lines(lines)
-    ok = F.col("status") == OK
-    checked.where(ok).select("line_id", "src", "dst").write.parquet(_p(out, "edges"))
-    (checked.where(~ok).select("line_id", "file_name", "line_no", "line",
-                               F.col("status").alias("reason"))
-     .write.parquet(_p(out, "quarantine")))
-    return checked.select("line_id", "status", "src", "dst")
+    """Validate raw lines and store them once, partitioned by ``status``.
+
+    Accepted edges are in ``<out>/status=ok``; the other partitions are the
+    quarantine, with file, line number and text of each rejected line.  Returns
+    the stored ``line_id, status, src, dst`` of every line."""
+    spark = lines.sparkSession
+    rejected = F.col("status") != OK
+    checked = validate_edge_lines(lines).select(
+        "line_id", "src", "dst", "status",
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "line_no", "line")])
+    checked.write.partitionBy("status").parquet(out)
+    stored = spark.read.schema(checked.schema).parquet(out)
+    return stored.select("line_id", "status", "src", "dst")
 
 
 def _committed(spark: SparkSession, table: str, part: str) -> DataFrame:
@@ -110,109 +106,42 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Follower-count upsert
 # ---------------------------------------------------------------------------
-#
-# The stored table is a snapshot plus the changes of the batches merged since:
-#
-#   changes/run=<id>/load_batch=<b>  rows that batch b adds to each account
-#   merged/<b>.<id>                  marker: batch b is merged, from that run
-#   snapshot/v=<n>                   counts with many batches folded in
-#   folded/v=<n>                     the batches folded into snapshot n
-#
-# Merging a batch thus costs what the batch changes, not a rewrite of the table.
-
-# Merged batches kept as separate changes before they are folded into a new
-# snapshot: about a month of six-hour batches.
-FOLD_AFTER = 120
-
-
-def _versions(spark: SparkSession, store: str) -> list:
-    return sorted(int(n.split("=", 1)[1]) for n in finished_subfolders(spark, _p(store, "folded"))
-                  if n.startswith("v="))
-
-
-def _folded_batches(spark: SparkSession, store: str) -> set:
-    paths = [_p(store, "folded", f"v={v}") for v in _versions(spark, store)]
-    # One value per six-hour landing batch: bounded by time, not by data size.
-    return {r["load_batch"] for r in spark.read.parquet(*paths).collect()} if paths else set()
-
 
-def _merged_runs(spark: SparkSession, store: str) -> dict:
-    """The run that holds the changes of each merged batch."""
-    names = (name.split(".", 1) for name in list_files(spark, _p(store, "merged")))
-    return {int(batch): run for batch, run in names}
+STORED_COUNTS = "user_id bigint, followers bigint, load_batch int"
 
 
 def merged_batches(spark: SparkSession, store: str) -> list:
     """Landing batches merged so far, in ascending order."""
-    return sorted(_merged_runs(spark, store))
+    return sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, store)
+                  if name.startswith("load_batch="))
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
     """The stored table: ``(user_id, followers, last_batch)``."""
-    folded = _folded_batches(spark, store)
-    recent = [_p(store, "changes", f"run={run}", f"load_batch={batch}")
-              for batch, run in _merged_runs(spark, store).items() if batch not in folded]
-    versions = _versions(spark, store)
-    if versions:
-        counts = spark.read.parquet(_p(store, "snapshot", f"v={versions[-1]}"))
-    else:
-        counts = spark.createDataFrame([], "user_id bigint, followers bigint, last_batch int")
-    if not recent:
-        return counts
-    changes = (spark.read.option("basePath", _p(store, "changes"))
-               .schema("user_id bigint, followers bigint, run string, load_batch int")
-               .parquet(*recent)
-               .select("user_id", "followers", F.col("load_batch").alias("last_batch")))
-    return (counts.unionByName(changes).groupBy("user_id")
-            .agg(F.sum("followers").alias("followers"), F.max("last_batch").alias("last_batch")))
-
-
-def store_changes(edges: DataFrame, store: str) -> tuple[str, list]:
-    """Store what every batch not merged yet adds to each account, in one pass
-    over the edges.  Returns the run's id and its batches in ascending order."""
-    spark = edges.sparkSession
-    run = uuid.uuid4().hex[:16]
-    path = _p(store, "changes", f"run={run}")
-    done = merged_batches(spark, store)
-    new = edges.where(~F.col("load_batch").isin(done)) if done else edges
-    # Rebalancing gives each batch few files and splits large batches.
-    (new.where(F.col("dst").isNotNull())
-     .groupBy("load_batch", F.col("dst").alias("user_id"))
-     .agg(F.count(F.lit(1)).alias("followers"))
-     .hint("rebalance", "load_batch")
-     .write.partitionBy("load_batch").parquet(path))
-    return run, sorted(int(n.split("=", 1)[1]) for n in list_subfolders(spark, path)
-                       if n.startswith("load_batch="))
-
-
-def merge_batch(spark: SparkSession, store: str, run: str, batch: int) -> None:
-    """Merge one batch: from now on its stored changes count."""
-    create_marker(spark, _p(store, "merged", f"{batch}.{run}"))
-
-
-def fold_changes(spark: SparkSession, store: str) -> None:
-    """Write the current counts as a new snapshot that replaces the merged changes."""
-    version = max(_versions(spark, store), default=0) + 1
-    batches = sorted(set(merged_batches(spark, store)) - _folded_batches(spark, store))
-    (current_counts(spark, store).write.mode("overwrite")
-     .parquet(_p(store, "snapshot", f"v={version}")))
-    (spark.createDataFrame([(b,) for b in batches], "load_batch int")
-     .coalesce(1).write.mode("overwrite").parquet(_p(store, "folded", f"v={version}")))
+    return (spark.read.schema(STORED_COUNTS).parquet(store).groupBy("user_id")
+            .agg(F.sum("followers").alias("followers"), F.max("load_batch").alias("last_batch")))
 
 
 def upsert_follower_counts(edges: DataFrame, store: str,
                            max_merges: int | None = None) -> DataFrame:
-    """Merge every landing batch not merged before, one by one in ascending order.
+    """Merge every landing batch not merged before, in ascending order.
 
-    Accounts that a batch names get its rows added and ``last_batch`` raised;
-    new accounts are inserted.  ``max_merges`` stops the run early; the next
-    run goes on after the last merged batch, and a rerun merges nothing twice.
-    One run at a time may write to a store.  Returns the stored table.
+    What a batch adds to each account is one partition of the store, so merging
+    a batch costs what it changes.  A partition appears once it is complete; a
+    batch without one is counted again by the next run, and none counts twice.
+    ``max_merges`` leaves later batches to the next run.  One run at a time may
+    write to a store.  Returns the stored table.
     """
     spark = edges.sparkSession
-    run, pending = store_changes(edges, store)
-    for batch in pending[:max_merges]:
-        merge_batch(spark, store, run, batch)
-    if len(merged_batches(spark, store)) - len(_folded_batches(spark, store)) > FOLD_AFTER:
-        fold_changes(spark, store)
+    new = edges.where("dst is not null and load_batch is not null")
+    if done := merged_batches(spark, store):
+        new = new.where(~F.col("load_batch").isin(done))
+    if max_merges is not None:
+        first = new.select("load_batch").distinct().orderBy("load_batch").limit(max_merges)
+        new = new.join(first, "load_batch", "left_semi")
+    # Rebalancing gives each batch few files and splits large batches.
+    (new.groupBy("load_batch", F.col("dst").alias("user_id"))
+     .agg(F.count("*").alias("followers")).hint("rebalance", "load_batch")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_batch").parquet(store))
     return current_counts(spark, store)

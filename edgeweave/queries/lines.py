@@ -63,8 +63,8 @@ FROM t
 
 
 def edge_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and typed ids of every raw line; accepted edges and rejected
-    lines are also written, to ``edges`` and ``quarantine`` in a new folder."""
+    """Status and typed ids of every raw line, stored in a new folder with one
+    part for accepted edges and a quarantine for rejected lines."""
     return ingest.write_validated(tb.edge_lines(spark, tables_dir),
                                   scratch_dir(spark, "edge_line_validation"))
 

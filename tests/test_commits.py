@@ -2,6 +2,7 @@
 later runs must give the result of an uninterrupted one."""
 
 import os
+import shutil
 
 import pytest
 
@@ -11,6 +12,7 @@ from edgeweave.operators.components import connected_components
 from edgeweave.plans import ingest
 from edgeweave.plans import jobs as pj
 from edgeweave.sources import tables as tb
+from edgeweave.sources.edges import validate_edge_lines
 
 
 def rows(df):
@@ -30,10 +32,11 @@ def odd(data_dir):
 def test_upsert_after_a_stop_while_committing(spark, odd, tmp_path):
     edges, store = tb.follow_edges(spark, odd), str(tmp_path)
     ingest.upsert_follower_counts(edges, store, max_merges=50)
-    run, pending = ingest.store_changes(edges, store)   # stopped after one more batch
-    ingest.merge_batch(spark, store, run, pending[0])
-    ingest.fold_changes(spark, store)                   # stopped before its last step
-    os.remove(os.path.join(store, "folded", "v=1", "_SUCCESS"))
+    whole = ingest.merged_batches(spark, store)
+    assert len(whole) == 50
+    # A stopped run leaves finished partitions in its staging folder, and nothing else.
+    shutil.copytree(os.path.join(store, f"load_batch={whole[0]}"),
+                    os.path.join(store, ".spark-staging-stopped", f"load_batch={whole[-1] + 1}"))
     found = ingest.upsert_follower_counts(edges, store)
     expected = rows(degrees.follower_counts(edges))
     assert rows(found.select("user_id", "followers")) == expected
@@ -62,13 +65,14 @@ def test_kmeans_resume_after_a_stop_while_storing_a_round(spark, tmp_path):
     assert results[0] == results[1]
 
 
-def test_validated_lines_are_written_in_two_parts(spark, odd, tmp_path):
+def test_validated_lines_are_stored_with_a_quarantine(spark, odd, tmp_path):
     lines, out = tb.edge_lines(spark, odd), str(tmp_path / "out")
     judged = ingest.write_validated(lines, out)
-    edges, bad = (spark.read.parquet(f"{out}/{part}") for part in ("edges", "quarantine"))
-    assert rows(edges) == rows(judged.where("status = 'ok'").drop("status"))
-    assert bad.columns == ["line_id", "file_name", "line_no", "line", "reason"]
-    assert bad.count() == judged.where("status != 'ok'").count() > 0
+    assert rows(judged) == rows(validate_edge_lines(lines).select("line_id", "status", "src", "dst"))
+    stored = spark.read.parquet(out)
+    bad = stored.where("status != 'ok'").select("line_id", "file_name", "line_no", "line")
+    assert rows(bad) == rows(lines.join(bad, "line_id", "left_semi").select(*bad.columns))
+    assert bad.count() > 0 and stored.where("status = 'ok' and line is not null").count() == 0
 
 
 def test_null_fields_stay_in_place(spark, tmp_path):
