@@ -17,7 +17,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeweave.llm.rows import (
@@ -162,6 +162,26 @@ def _window_filter(windows: DataFrame) -> np.ndarray:
     return out
 
 
+def _pairs_to_compare(seen: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    """``row_key, item_id`` of documents that hold one of an item's rarest windows.
+
+    A document that lacks as many of an item's windows as ``coverage`` allows
+    still has one of the next-rarest, so no match is lost, while a phrase that
+    many items and documents share brings no pairs.
+    """
+    # Rows that each window would give if all documents were joined with all items.
+    rows = (items.groupBy("window").agg(F.count("*").alias("n"))
+            .join(seen.groupBy("window").agg(F.count("*").alias("m")), "window")
+            .select("window", (F.col("n").cast("double") * F.col("m")).alias("rows")))
+    places = (items.join(rows, "window", "left").groupBy("item_id", "count", "item_at")
+              .agg(F.sum(F.coalesce("rows", F.lit(0.0))).alias("rows")))
+    rarest = places.withColumn("rank", F.row_number().over(
+        Window.partitionBy("item_id").orderBy("rows", "item_at"))).where(
+        F.col("rank") <= F.floor(F.col("count") * (1 - coverage) + 1e-9) + 1)
+    chosen = items.join(rarest, ["item_id", "item_at"], "left_semi").select("item_id", "window")
+    return seen.join(chosen, "window").select("row_key", "item_id").distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5,
                  coverage: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark text, perhaps with other slot values.
@@ -184,9 +204,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5,
                      F.col("slots").alias("item_slots"), F.col("named").alias("item_named")))
 
     wanted = spark.sparkContext.broadcast(_window_filter(items))
-    found = _windows(docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text")),
-                     ["doc_id", "row_key"], f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long",
-                     width, wanted).join(items, "window")
+    seen = materialize(_windows(
+        docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text")),
+        ["doc_id", "row_key"], f"doc_id {dict(docs.dtypes)['doc_id']}, row_key long", width, wanted))
+    found = (seen.join(_pairs_to_compare(seen, items, coverage), "row_key")
+             .join(items, ["item_id", "window"]))
     pair = ["doc_id", "row_key", "item_id", "count"]
     filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["item_slots"] != 0)
     plain = ~F.col("named") & ~F.col("item_named")
