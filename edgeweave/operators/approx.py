@@ -7,8 +7,9 @@
   a Misra-Gries summary of at most ``k`` counters (Misra & Gries 1982;
   mergeable summaries, Agarwal et al. 2012), and summing the summaries of
   all partitions underestimates each count by at most M / (k + 1);
-* two-hop reach as a union of the HyperLogLog sketches of the middle
-  accounts' out-neighbours, without listing two-hop paths;
+* two-hop reach as a union of sketches of the middle accounts' out-neighbours:
+  their smallest hashes (Bar-Yossef et al., "Counting distinct elements in a data
+  stream", 2002), which are short for accounts that follow few;
 * triangle counts from a seeded sample of account pairs (edge sampling as
   in Tsourakakis et al., "DOULION", 2009), scaled back by 1 / p^3.
 """
@@ -17,13 +18,16 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeweave.functions.hashing import hash32
 from edgeweave.operators.degrees import follower_counts, non_null_edges
 from edgeweave.operators import motifs
+from edgeweave.operators.two_steps import Block, by_start
 from edgeweave.plans.iterate import materialize
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -98,20 +102,39 @@ def heavy_followed(edges: DataFrame, share: float = 0.001, counters: int = 20_00
                         .alias("followers"))
 
 
+def _union_sizes(k: int):
+    """Estimated size of the union of the sketches that each start of a block leads to."""
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block(batches, ["start"], ["end"])
+        for steps in block.pieces():
+            ids, account = np.unique(block.starts["start"][steps], return_inverse=True)
+            step, at = block.paths(steps)
+            hashes = block.ends["end"][at].astype(np.int64) + (1 << 31)
+            found = np.sort(account[step] << 32 | hashes)
+            found = found[np.append(True, found[1:] != found[:-1])[:len(found)]]
+            n = np.bincount(found >> 32, minlength=len(ids))
+            # With k hashes or more, the k-th smallest tells how dense they lie.
+            kth = found[(np.cumsum(n) - n + k - 1)[n >= k]] & 0xFFFFFFFF
+            used = n.astype(np.float64)
+            used[n >= k] = (k - 1) * 2.0**32 / np.maximum(kth, k)
+            reach = -np.log1p(-np.minimum(used / 2.0**32, 0.999)) * 2.0**32  # some share a hash
+            yield pa.RecordBatch.from_arrays([pa.array(ids[n > 0]), pa.array(reach[n > 0])], ["id", "reach"])
+    return estimate
+
+
 def two_hop_reach(edges: DataFrame, lg_k: int = 14) -> DataFrame:
     """``(id, reach)``: approximate distinct accounts reached in two steps.
 
-    Each middle account's distinct out-neighbours are summarized once as a
-    HyperLogLog sketch; an account's reach is the union of the sketches of
-    the accounts it follows.  Nothing proportional to the number of two-hop
-    paths is materialized.
+    Each middle account's distinct out-neighbours are summarized once as a sketch of
+    at most 2^lg_k hashes; an account's reach is the union of the sketches of the
+    accounts it follows.  A union with fewer hashes is counted, else the standard
+    error is 2^(-lg_k / 2).
     """
-    d = non_null_edges(edges).distinct()
-    sketches = d.groupBy(F.col("src").alias("mid")).agg(F.hll_sketch_agg("dst", lg_k).alias("s"))
-    firsts = d.select(F.col("src").alias("id"), F.col("dst").alias("mid"))
-    return (firsts.join(sketches, "mid")
-            .groupBy("id")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("s")).cast("double").alias("reach")))
+    d = materialize(non_null_edges(edges).distinct())
+    hashed = F.shiftright(F.xxhash64("dst"), 32).cast("int").alias("end")
+    met = by_start(d.select(F.col("src").alias("start"), F.col("dst").alias("mid")),
+                   d.select(F.col("src").alias("mid"), hashed), 1 << lg_k)
+    return met.mapInArrow(_union_sizes(1 << lg_k), "id long, reach double")
 
 
 def sampled_triangle_count(edges: DataFrame, p: float = 0.5, seed: int = 7) -> DataFrame:
