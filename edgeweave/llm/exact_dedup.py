@@ -96,13 +96,14 @@ def _pieces(texts: DataFrame) -> DataFrame:
         cut = [[t[i:i + PIECE] for i in range(0, max(1, len(t)), PIECE)] for t in data]
         n = [len(parts) for parts in cut]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(np.array([len(t) for t in data], np.int64), n)),
-             pa.array(np.repeat(np.array(fingerprints(data), np.int64), n)),
+            [pa.array(np.repeat(batch["size"].to_numpy(), n)),
+             pa.array(np.repeat(batch["print"].to_numpy(), n)),
              pa.array([at for k in n for at in range(k)], pa.int32()),
              pa.array([piece for parts in cut for piece in parts], pa.binary())],
             names=["size", "print", "at", "piece"])
 
-    return map_batches(texts.select("text"), run, "size long, print long, at int, piece binary")
+    marked = _add_fingerprints(texts, ["text"], "text string")
+    return map_batches(marked, run, "size long, print long, at int, piece binary")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
