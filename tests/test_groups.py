@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from conftest import edge_df
 from edgeweave.operators import affinity
 from edgeweave.operators.numbering import compact_ids
-from edgeweave.plans import account_jobs, groups
+from edgeweave.plans import account_jobs, cores, groups
+from edgeweave.plans.iterate import materialize
 from edgeweave.plans.profile import graph_profile
 
 
@@ -99,6 +101,21 @@ def test_core_numbers(spark):
     assert found.schema.simpleString() == "struct<id:bigint,core:int>"
 
 
+def test_a_block_settles_its_accounts_at_once():
+    """A chain of 500 links at a triangle: only the triangle stays at 2."""
+    ends = np.array([(i, i + 1) for i in range(502)] + [(500, 502)])
+    account, other = np.unique(np.concatenate([ends, ends[:, ::-1]]), axis=0).T
+    found = np.bincount(account).astype(np.int32)
+    cores.settle(found, account, other)
+    assert found.tolist() == [1] * 500 + [2] * 3
+
+
+def test_core_numbers_in_many_blocks(spark):
+    pairs = materialize(groups.neighbours(edge_df(spark, GRAPH)))
+    few, many = (sorted(map(tuple, cores.core_numbers(pairs, n).collect())) for n in (10**6, pairs.count() // 16))
+    assert few == many and len(many) == len(adjacent(GRAPH))
+
+
 def test_hop_distribution(spark):
     distances = Counter(d for found in reached(GRAPH).values() for d in found.values())
     rows = sorted(map(tuple, groups.hop_distribution(edge_df(spark, GRAPH)).collect()))
