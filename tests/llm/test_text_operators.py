@@ -294,3 +294,13 @@ def test_license_notices_are_told_apart_by_wording(spark):
         (5, None), (6, "")], "doc_id long, text string")
     found = {r.doc_id: (r.license, r.start) for r in licenses.license_notices(docs).collect()}
     assert found == {1: ("GPL-3.0", 11), 2: ("GPL-2.0", 0), 3: ("CC-BY-NC-4.0", 0)}
+
+
+def test_distinct_runs_are_found_without_a_copy():
+    texts = (b"", b"a b a b a b", "\u00e9t\u00e9".encode())
+    grams = context_mixing.runs([context_mixing.spelled(t)[1] for t in texts])
+    assert grams[0] == int.from_bytes(b"\n" * 6, "big") and grams[2] == int.from_bytes(b"\n" * 4 + b"a ", "big")
+    expected = sorted(set(grams.tolist()))
+    assert context_mixing.distinct_runs(grams).tolist() == expected
+    assert (np.diff(grams.astype(float)) >= 0).all()
+    assert len(context_mixing.distinct_runs(grams[:0])) == 0
