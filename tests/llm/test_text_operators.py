@@ -5,6 +5,7 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from edgeweave.llm import (
     toxicity,
     url_rules,
 )
+from edgeweave.session import checkpoint_dir
 
 LONG = "alpha beta gamma delta " * 3000
 ODD_TEXTS = [None, "", " \t\n", "a", "a", "a  b", "a\tb", "a b", "ß \x1c x", "1 2 3", LONG,
@@ -304,3 +306,43 @@ def test_distinct_runs_are_found_without_a_copy():
     assert context_mixing.distinct_runs(grams).tolist() == expected
     assert (np.diff(grams.astype(float)) >= 0).all()
     assert len(context_mixing.distinct_runs(grams[:0])) == 0
+
+
+def test_token_hashes_tell_words_apart():
+    """The words are made up; some are longer than those that are hashed together."""
+    rng = np.random.default_rng(3)
+    words = ["a", "ab", "ba", "a" * 64, "a" * 65, "\u00e9t\u00e9", *(
+        "".join(rng.choice(list("ab"), n)) for n in rng.integers(1, 90, 500))]
+    texts = ["", " ", *(" ".join(rng.choice(words, 40)) for _ in range(200))]
+    spelled = [context_mixing.spelled(t.encode()) for t in texts]
+    hashes, sizes = context_mixing.token_hashes([data for _, data in spelled])
+    tokens = [t for own, _ in spelled for t in own]
+    assert sizes.tolist() == [len(own) for own, _ in spelled]
+    assert len(set(zip(tokens, hashes.tolist()))) == len(set(tokens)) == len(set(hashes.tolist()))
+
+
+def test_a_chunk_read_by_two_tasks_gets_one_answer(spark):
+    """Both halves of the chunk ask for runs of the same part."""
+    texts = spark.createDataFrame([("a b c",), ("a b d",)], "text string")
+    contexts = context_mixing.context_table(texts)
+
+    def answers(partitions):
+        chunk = texts.selectExpr("text", "5L as _chunk").repartitionByRange(partitions, "text")
+        found = context_mixing.run_scores(context_mixing.counted_runs(chunk), contexts)
+        return sorted((r.chunk, r.part, bytes(r.scores)) for r in found.collect())
+
+    assert answers(2) == answers(1)
+
+
+def test_every_run_finds_its_score():
+    grams = np.random.default_rng(4).permutation(100_000).astype(np.uint64)
+    found = context_mixing.Answers(grams, grams.astype(np.float32))
+    assert (found.log2(grams[::-1]) == grams[::-1]).all() and len(found.log2(grams[:0])) == 0
+
+
+def test_scored_texts_are_not_left_in_the_shared_folder(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:")) / "edgeweave"
+    before = set(folder.glob("texts*"))
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    assert context_mixing.score(docs, docs).count() == 2
+    assert set(folder.glob("texts*")) == before
