@@ -1,11 +1,12 @@
 """Breadth-first hop distances and the merged-search diameter estimate.
 
-All source runs are searched together: the state is keyed by
-``(run_id, id)``, so one loop of rounds serves every run and the number of
-rounds is the deepest run's depth, not the sum over runs.
+All source runs are searched together: an account has one row for up to 63
+runs, with a bit for each run that reaches it.  So an edge is followed once for
+all runs that arrive in the same round, and the number of rounds is the deepest
+run's depth, not the sum over runs.
 
 Round ``d``: join the frontier with the distinct edges on ``src``, keep the
-``(run_id, dst)`` pairs not yet visited (anti join) and store them at
+bits that ``dst`` does not have yet and store them at
 distance ``d + 1``.  The loop ends when a round reaches nothing new.  Each
 round's new frontier is appended to the stored visited table, which cuts
 the lineage.
@@ -24,18 +25,23 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgeweave.operators.degrees import non_null_edges
+from edgeweave.operators.numbering import compact_ids
 from edgeweave.operators.skew import SALT, fan_out, hot_keys, salt_rows
 from edgeweave.plans.iterate import (
     StoredTable,
     bucket_count,
     bucketed_table,
     join_side,
+    materialize,
 )
 
 # An account is salted when its out-edges exceed this share of one bucket's
 # fair share of the edges.
 HOT_SHARE = 0.5
 
+# Runs that share a row: the bits of a bigint without its sign.
+RUNS_PER_ROW = 63
+
 # A frontier of at most this many rows is also pushed to the edge scan as a
 # filter, so that a round reads only the pages that hold its accounts.
 PRUNE_ROWS = 1_000
@@ -69,7 +75,8 @@ def search(graph: SearchGraph, sources: DataFrame, max_rounds: int | None = None
     source is at distance 0 even if it appears in no edge.
 
     The distinct edges are stored bucketed by ``src`` and the visited set
-    bucketed by ``(run_id, id)`` and partitioned by ``dist``.  A round reads
+    bucketed by ``(runs, id)`` and partitioned by ``dist``; ``runs`` numbers
+    the groups of runs that share a row.  A round reads
     its frontier as one ``dist`` partition, appends what it newly reaches
     (counting it on the way with an observation, so the round is one job)
     and shuffles only the frontier and what it reaches: neither the edges
@@ -77,30 +84,38 @@ def search(graph: SearchGraph, sources: DataFrame, max_rounds: int | None = None
     part of the edges.
     """
     hot, buckets = graph.hot, graph.buckets
-    seed = sources.select("run_id", "id").distinct().withColumn("dist", F.lit(0))
-    visited = bucketed_table(seed, ["run_id", "id"], "bfs_visited", buckets, partition_by=["dist"])
+    place = F.col("idx") - 1
+    runs = materialize(compact_ids(sources.select(F.col("run_id").alias("id"))).select(
+        F.col("id").alias("run_id"), F.floor(place / RUNS_PER_ROW).cast("int").alias("runs"),
+        F.expr(f"shiftleft(1L, (idx - 1) % {RUNS_PER_ROW})").alias("bit")))
+    seed = (sources.select("run_id", "id").join(F.broadcast(runs), "run_id").groupBy("runs", "id")
+            .agg(F.bit_or("bit").alias("bits")).withColumn("dist", F.lit(0)))
+    visited = bucketed_table(seed, ["runs", "id"], "bfs_visited", buckets, partition_by=["dist"])
     frontier_rows = visited.rows().count()
     d = 0
     while max_rounds is None or d < max_rounds:
         accounts = (visited.rows().where(F.col("dist") == d)
-                    .select("run_id", F.col("id").alias("src")))
+                    .select("runs", F.col("id").alias("src"), "bits"))
         e = graph.edges.rows()
         if frontier_rows <= PRUNE_ROWS:
             e = e.where(F.col("src").isin([r["src"] for r in accounts.collect()]))
         frontier = fan_out(accounts, "src", hot, buckets)
         fanned_rows = frontier_rows * (buckets if hot else 1)
         reached = (e.join(join_side(frontier, fanned_rows), ["src", SALT])
-                   .select("run_id", F.col("dst").alias("id")).distinct())
+                   .groupBy("runs", F.col("dst").alias("id")).agg(F.bit_or("bits").alias("reached")))
+        seen = visited.rows().groupBy("runs", "id").agg(F.bit_or("bits").alias("seen"))
         found = Observation(f"bfs_round_{d + 1}")
-        new = (reached.join(visited.rows(), ["run_id", "id"], "left_anti")
-               .withColumn("dist", F.lit(d + 1))
+        new = (reached.join(seen, ["runs", "id"], "left")
+               .select("runs", "id", F.expr("reached & ~coalesce(seen, 0L)").alias("bits"))
+               .where("bits != 0").withColumn("dist", F.lit(d + 1))
                .observe(found, F.count(F.lit(1)).alias("n")))
         visited.append(new)
         frontier_rows = found.get["n"]
         if frontier_rows == 0:
             break
         d += 1
-    return visited.unlist()
+    return (visited.unlist().join(F.broadcast(runs), "runs").where("bits & bit != 0")
+            .select("run_id", "id", "dist"))
 
 
 def tracked_only(distances: DataFrame, edges: DataFrame) -> DataFrame:

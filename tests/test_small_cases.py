@@ -359,3 +359,16 @@ def test_histograms_by_hand(spark):
                                   "src long, dst long")
     assert {tuple(r) for r in degrees.follower_histogram(edges).collect()} == {(1, 1), (2, 1), (3, 1)}
     assert {tuple(r) for r in degrees.following_histogram(edges).collect()} == {(1, 2), (2, 2)}
+
+
+def test_runs_that_arrive_together_share_rows(spark, monkeypatch):
+    """70 runs from one account of a ring, and one from another, need more than one row of bits."""
+    stored = []
+    real = tr.bucketed_table
+    monkeypatch.setattr(tr, "bucketed_table", lambda *a, **k: stored.append(real(*a, **k)) or stored[-1])
+    edges = edge_df(spark, [(i, (i + 1) % 5) for i in range(5)])
+    sources = spark.createDataFrame([(run, 0) for run in range(70)] + [(99, 3)], "run_id int, id bigint")
+    found = tr.search(tr.prepare(edges), sources)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (run, i, (i - start) % 5) for run, start in [*((r, 0) for r in range(70)), (99, 3)] for i in range(5))
+    assert spark.read.parquet(stored[-1].path).count() == 15
