@@ -84,11 +84,12 @@ def search(graph: SearchGraph, sources: DataFrame, max_rounds: int | None = None
     part of the edges.
     """
     hot, buckets = graph.hot, graph.buckets
+    sources = materialize(sources.select("run_id", "id"))  # may come from another search
     place = F.col("idx") - 1
     runs = materialize(compact_ids(sources.select(F.col("run_id").alias("id"))).select(
         F.col("id").alias("run_id"), F.floor(place / RUNS_PER_ROW).cast("int").alias("runs"),
         F.expr(f"shiftleft(1L, (idx - 1) % {RUNS_PER_ROW})").alias("bit")))
-    seed = (sources.select("run_id", "id").join(F.broadcast(runs), "run_id").groupBy("runs", "id")
+    seed = (sources.join(F.broadcast(runs), "run_id").groupBy("runs", "id")
             .agg(F.bit_or("bit").alias("bits")).withColumn("dist", F.lit(0)))
     visited = bucketed_table(seed, ["runs", "id"], "bfs_visited", buckets, partition_by=["dist"])
     frontier_rows = visited.rows().count()
