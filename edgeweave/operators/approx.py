@@ -160,7 +160,7 @@ def sampled_triangle_count(edges: DataFrame, p: float = 0.5, seed: int = 7) -> D
               + F.col("mxz") * F.col("mzy") * F.col("myx"))
     sides = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in
                       (("x", "y"), ("y", "z"), ("x", "z"))])
-    per_pair = (motifs.triangles(pairs.where(keep))
+    per_pair = (motifs.triangles(pairs.where(keep))[0]
                 .select((3 * cycles).cast("double").alias("w"), F.explode(sides).alias("pair"))
                 .where(F.col("w") > 0)
                 .groupBy("pair").agg(F.sum("w").alias("w"),
