@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest id of its component: first each id hands its own smallest
     neighbour to its larger neighbours, then to its smaller ones.  The number
     of rounds grows with the logarithm of the component size, also for long
-    chains.  A hub is one aggregated row joined back to its links, which
-    adaptive execution can split; every round is stored in the shared folder.
+    chains.  A hub is one aggregated row joined back to its links, which are
+    neither sorted nor collected for that, so a task needs no more memory for a
+    hub than for others.  Every round is stored in the shared folder.
     """
     a, b = (F.col(c) for c in links.columns)
     edges = materialize(links.where(a != b)
@@ -29,12 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        edges = materialize(both.where("v > u").join(least, "u")
-                            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        edges = materialize(both.where("v > u").join(least.hint("shuffle_hash"), "u")
+                            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                            .repartition("u", "v").distinct())
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        met = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"),
-                                                            F.col("m").alias("v"))
-        edges = materialize(least.withColumnRenamed("m", "v").union(met).distinct())
+        met = edges.join(least.hint("shuffle_hash"), "u").where("v != m").select(
+            F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = materialize(least.withColumnRenamed("m", "v").union(met).repartition("u", "v").distinct())
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
         if state == before or not state[0]:
             roots = edges.select("v", F.col("v").alias("component")).distinct()

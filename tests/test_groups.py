@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import edge_df
-from edgeweave.operators import affinity
+from edgeweave.operators import affinity, components
 from edgeweave.operators.numbering import compact_ids
 from edgeweave.plans import account_jobs, cores, groups
 from edgeweave.plans.iterate import materialize
@@ -216,3 +216,17 @@ def test_no_edges(spark, tmp_path):
     assert groups.hop_distribution(none.limit(0)).count() == 0
     assert account_jobs.follow_suggestions_job(none, str(tmp_path / "a")).count() == 0
     assert account_jobs.similar_accounts_job(none, str(tmp_path / "b")).count() == 0
+
+
+def test_links_of_a_hub_are_not_sorted_to_find_its_component(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(components, "materialize", stored)
+    links = edge_df(spark, [(5, a) for a in range(6, 300)] + [(299, 3), (400, 401)])
+    found = {r.id: r.component for r in components.connected_components(links).collect()}
+    assert found == {a: 3 for a in (3, *range(5, 300))} | {400: 400, 401: 400}
+    assert any("ShuffledHashJoin" in p for p in plans) and not any("SortMergeJoin" in p for p in plans)
