@@ -37,9 +37,9 @@ def _is_hot(col: Column, hot: list) -> Column:
 
 def salt_rows(df: DataFrame, key: str, hot: list, salts: int, spread_by: str) -> DataFrame:
     """Add ``salt``: a hash of ``spread_by`` modulo ``salts`` for hot keys, 0 otherwise."""
-    return df.withColumn(SALT, F.when(_is_hot(F.col(key), hot),
-                                      F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
-                         .otherwise(F.lit(0)).cast("int"))
+    # Never a constant, so that Spark can group rows within the buckets they were dealt into.
+    among = F.when(_is_hot(F.col(key), hot), F.lit(salts)).otherwise(F.lit(1))
+    return df.withColumn(SALT, F.pmod(F.xxhash64(F.col(spread_by)), among).cast("int"))
 
 
 def fan_out(df: DataFrame, key: str, hot: list, salts: int) -> DataFrame:

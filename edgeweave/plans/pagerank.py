@@ -7,9 +7,9 @@ vertices without out-edges.  There is no damping and no convergence test in
 ``pagerank``: it runs a fixed number of rounds (10 by default).
 ``pagerank_until`` stops early once the L1 change falls below a tolerance.
 
-The per-pair weights ``(src, dst, w)`` and the vertex table are stored once,
+The edge rows of each pair ``(src, dst, m)`` and the vertex table are stored once,
 bucketed by ``src`` and by ``id``.  Each round then shuffles only the rank
-table (one row per vertex) into the weights' buckets, aggregates the
+table (one row per vertex) into the pairs' buckets, aggregates the
 contributions by ``dst`` (partial aggregation first) into the vertex
 table's buckets and joins them there: the edge-sized side never moves
 after the first write.  Each round's ranks are written to the shared folder
@@ -37,7 +37,7 @@ from edgeweave.plans.iterate import (
 from edgeweave.session import scratch_dir
 
 
-RANK_SCHEMA = "id bigint, dangling boolean, rank double"
+RANK_SCHEMA = "id bigint, out bigint, rank double"
 
 # A source is salted when it holds more than this share of one bucket's
 # fair share of the pairs.
@@ -46,8 +46,8 @@ HOT_SHARE = 0.5
 
 @dataclass
 class RankGraph:
-    weights: DataFrame   # (src, dst, w, salt): share of src's rank sent along the pair
-    vertices: DataFrame  # (id, dangling)
+    weights: DataFrame   # (src, dst, salt, m): edge rows of the pair
+    vertices: DataFrame  # (id, out): edge rows that lead out, null if there are none
     n: int
     hot: list = field(default_factory=list)  # salted sources
     salts: int = 1
@@ -66,45 +66,40 @@ class PageRankResult:
 
 
 def prepare(edges: DataFrame, dummy_id: int | None = None) -> RankGraph:
-    """Vertex table and per-pair weights of a graph.
+    """Vertex table and pairs of a graph, for which its edges are shuffled once.
 
     Vertices are all ids appearing as ``src`` or ``dst``.  With ``dummy_id``
     (for generated chain graphs), the dummy is left out of the vertices and
     edges into it are removed afterwards, so chain tails become dangling.
     """
     spark = edges.sparkSession
-    # Pairs with multiplicities and per-source totals are held (cached, not
-    # a lineage cut) only while the two stored tables are built from them.
-    pairs = non_null_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).persist()
-    vertices = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    rows = non_null_edges(edges)
+    kept = F.lit(True)
     if dummy_id is not None:
-        vertices = vertices.where(F.col("id") != F.lit(dummy_id))
-        pairs = pairs.where((F.col("dst") != F.lit(dummy_id)) & (F.col("src") != F.lit(dummy_id)))
-    out = (pairs.groupBy("src").agg(F.sum("m").alias("out"), F.count(F.lit(1)).alias("k"))
-           .persist())
-    rows = int(out.agg(F.coalesce(F.sum("k"), F.lit(0))).first()[0])
-    buckets = bucket_count(spark, rows)
+        kept = (F.col("dst") != F.lit(dummy_id)) & (F.col("src") != F.lit(dummy_id))
+    ends = rows.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), kept.cast("bigint").alias("out")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("out")))).alias("end")).select("end.*")
+    if dummy_id is not None:
+        ends = ends.where(F.col("id") != F.lit(dummy_id))
+    # Held only while the two stored tables are built.
+    vertices = ends.groupBy("id").agg(F.sum("out").alias("out")).persist()
+    n, total = vertices.agg(F.count("id"), F.coalesce(F.sum("out"), F.lit(0))).first()
+    buckets = bucket_count(spark, total)
     # Followers of very many accounts are spread over several buckets.
-    hot = [r["src"] for r in out.where(F.col("k") > HOT_SHARE / buckets * rows)
-           .orderBy(F.desc("k")).collect()]
-    weights = bucketed_table(
-        salt_rows(pairs.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")),
-                  "src", hot, buckets, "dst"),
-        ["src", SALT], "rank_weights", buckets)
-    counted = Observation("rank_vertices")
-    vtable = bucketed_table(
-        vertices.join(out.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.col("out").isNull().alias("dangling"))
-        .observe(counted, F.count(F.lit(1)).alias("n")), ["id"], "rank_vertices", buckets)
-    n = int(counted.get["n"])
-    out.unpersist()
-    pairs.unpersist()
+    hot = [r["id"] for r in vertices.where(F.col("out") > HOT_SHARE / buckets * total)
+           .orderBy(F.desc("out")).collect()]
+    weights = bucketed_table(salt_rows(rows.where(kept).select("src", "dst"), "src", hot, buckets, "dst"),
+                             ["src", SALT], "rank_weights", buckets, count_as="m")
+    vtable = bucketed_table(vertices.select("id", F.nullif("out", F.lit(0)).alias("out")),
+                            ["id"], "rank_vertices", buckets)
+    vertices.unpersist()
     return RankGraph(weights.rows(), vtable.rows(), n, hot, buckets, [weights, vtable])
 
 
 def _stats(ranks: DataFrame) -> tuple[float, float]:
     row = ranks.agg(F.sum("rank").alias("t"),
-                    F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d")).first()
+                    F.sum(F.when(F.col("out").isNull(), F.col("rank"))).alias("d")).first()
     return float(row["t"] or 0.0), float(row["d"] or 0.0)
 
 
@@ -112,29 +107,31 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
     return graph.vertices.withColumn("rank", F.lit(1.0 / graph.n) if graph.n else F.lit(0.0))
 
 
-def with_dangling(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """Attach the vertex flags to stored ``(id, rank)`` rows."""
+def with_out(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """Attach the numbers of edge rows that lead out to stored ``(id, rank)`` rows."""
     return graph.vertices.join(ranks.select("id", "rank"), "id", "left").select(
-        "id", "dangling", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"))
+        "id", "out", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"))
 
 
 def step(graph: RankGraph, ranks: DataFrame, dangling_mass: float) -> DataFrame:
-    """One round: ranks (id, dangling, rank) -> new ranks, not yet computed."""
-    sent = fan_out(ranks.select(F.col("id").alias("src"), "rank"), "src", graph.hot, graph.salts)
+    """One round: ranks (id, out, rank) -> new ranks, not yet computed."""
+    shares = ranks.where("out is not null").select(
+        F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
+    sent = fan_out(shares, "src", graph.hot, graph.salts)
     sent_rows = graph.n + len(graph.hot) * graph.salts
     contrib = (graph.weights
                .join(join_side(sent, sent_rows), ["src", SALT])
                .groupBy(F.col("dst").alias("id"))
-               .agg(F.sum(F.col("rank") * F.col("w")).alias("incoming")))
+               .agg(F.sum(F.col("share") * F.col("m")).alias("incoming")))
     spread = dangling_mass / graph.n if graph.n else 0.0
     return graph.vertices.join(contrib.hint("shuffle_hash"), "id", "left").select(
-        "id", "dangling",
+        "id", "out",
         (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(spread)).alias("rank"))
 
 
 def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int, round_path, first_round: int = 1,
                on_round=None, tolerance: float | None = None) -> PageRankResult:
-    """Run up to ``rounds`` rounds from ``ranks`` (id, dangling, rank).
+    """Run up to ``rounds`` rounds from ``ranks`` (id, out, rank).
 
     Round ``i`` is written to ``round_path(i)`` and read back from there,
     which cuts the lineage; the round's total and dangling rank are observed
@@ -148,13 +145,13 @@ def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int, round_path, firs
     for i in range(first_round, first_round + rounds):
         new = step(graph, ranks, dangling_mass)
         metrics = [F.sum("rank").alias("t"),
-                   F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d")]
+                   F.sum(F.when(F.col("out").isNull(), F.col("rank"))).alias("d")]
         if tolerance is not None:
             new = (new.join(ranks.select("id", F.col("rank").alias("old")), "id", "left")
                    .withColumn("change", F.abs(F.col("rank") - F.coalesce(F.col("old"), F.lit(0.0)))))
             metrics.append(F.sum("change").alias("c"))
         seen = Observation(f"pagerank_round_{i}")
-        new.observe(seen, *metrics).select("id", "dangling", "rank") \
+        new.observe(seen, *metrics).select("id", "out", "rank") \
             .write.mode("overwrite").parquet(round_path(i))
         ranks = spark.read.schema(RANK_SCHEMA).parquet(round_path(i))
         values = seen.get
@@ -250,7 +247,7 @@ def pagerank_resumable(edges: DataFrame, store: str, iterations: int = 10,
         initial_ranks(graph).write.mode("overwrite").parquet(_round_path(store, 0))
         _commit(spark, store, 0, 1.0)
         last = 0
-    ranks = with_dangling(graph, spark.read.parquet(_round_path(store, last)))
+    ranks = with_out(graph, spark.read.parquet(_round_path(store, last)))
     end = iterations if stop_after is None else min(iterations, stop_after)
     result = run_rounds(graph, ranks, max(0, end - last), lambda i: _round_path(store, i),
                         first_round=last + 1,

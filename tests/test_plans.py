@@ -3,8 +3,10 @@ reach the scan, and no plan runs row-at-a-time Python."""
 
 import os
 
+from conftest import edge_df
 from edgeweave.operators import degrees, motifs
 from edgeweave.operators.edges import max_filter
+from edgeweave.plans import pagerank
 from edgeweave.queries import counts, motifs as mq
 from edgeweave.sources import tables as tb
 
@@ -88,3 +90,10 @@ def test_small_frontiers_are_pushed_to_sorted_edges(spark, monkeypatch):
     pruned = distances()
     monkeypatch.setattr(tr, "PRUNE_ROWS", 0)
     assert pruned == distances()
+
+
+def test_repeated_edges_are_ranked_as_one_pair(spark):
+    graph = pagerank.prepare(edge_df(spark, [(1, 2), (1, 2), (1, 3), (3, 1)]))
+    assert sorted((r.src, r.dst, r.m) for r in graph.weights.collect()) == [(1, 2, 2), (1, 3, 1), (3, 1, 1)]
+    assert sorted(graph.vertices.select("id", "out").collect()) == [(1, 3), (2, None), (3, 1)]
+    graph.delete()
